@@ -187,3 +187,32 @@ def fit_factors_job(spark: SparkSession, folder: str, out_dir: str | None = None
 
 def fold_in_new_users_job(spark: SparkSession, folder: str) -> DataFrame:
     return fold_in_new_users(_hist(spark, folder), read_table(spark, folder, "new_user_ratings"))
+
+
+# Reference SQL (DuckDB dialect) over the source tables registered as views.
+
+_SPLIT_CTE = """hist AS (SELECT DISTINCT * FROM ratings WHERE rating BETWEEN 0.5 AND 5.0),
+b AS (SELECT *, CAST(('0x' || substr(md5('11:' || CAST(user_id AS VARCHAR) || ':' || CAST(item_id AS VARCHAR)),
+                                      1, 8)) AS BIGINT) % 100 AS bucket FROM hist),
+s AS (SELECT user_id, item_id, rating, rated_at,
+             CASE WHEN bucket < 60 THEN 'train' WHEN bucket < 80 THEN 'test' ELSE 'validation' END AS split
+      FROM b)"""
+
+SPLIT_RATINGS_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT * FROM s
+"""
+
+MEAN_BASELINE_MSE_SQL = f"""
+WITH {_SPLIT_CTE},
+m AS (SELECT avg(rating) AS train_mean FROM s WHERE split = 'train')
+SELECT m.train_mean, avg((v.rating - m.train_mean) * (v.rating - m.train_mean)) AS mse, count(*) AS n_scored
+FROM s v, m WHERE v.split = 'validation' GROUP BY m.train_mean
+"""
+
+ITEM_MEAN_BASELINE_MSE_SQL = f"""
+WITH {_SPLIT_CTE},
+m AS (SELECT item_id, avg(rating) AS prediction FROM s WHERE split = 'train' GROUP BY item_id)
+SELECT avg((v.rating - m.prediction) * (v.rating - m.prediction)) AS mse, count(*) AS n_scored
+FROM s v JOIN m ON v.item_id = m.item_id WHERE v.split = 'validation'
+"""

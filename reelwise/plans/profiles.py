@@ -85,3 +85,38 @@ def orphan_references_job(spark: SparkSession, folder: str) -> DataFrame:
                              read_table(spark, folder, "new_user_ratings"),
                              read_table(spark, folder, "title_ratings"),
                              read_table(spark, folder, "title_basics"))
+
+
+# Reference SQL (DuckDB dialect) over the source tables registered as views.
+
+RATINGS_PROFILE_SQL = """
+SELECT count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)) AS n_distinct_rows,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
+       count(*) FILTER (WHERE rating IS NULL) AS n_null_rating,
+       count(*) FILTER (WHERE rating IS NOT NULL
+                        AND NOT (rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2))) AS n_off_scale,
+       count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM movies)) AS n_unknown_item,
+       (SELECT count(*) FROM (SELECT user_id, item_id FROM (SELECT DISTINCT * FROM ratings)
+                              GROUP BY 1, 2 HAVING count(*) >= 2)) AS n_repeated_pairs,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(rated_at) > 86400000000) AS n_late,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM ratings
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS n_distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS n_repeats
+FROM {name}""" for name in SOURCE_TABLES)
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'ratings' AS source_table, CAST(item_id AS VARCHAR) AS key, count(*) AS n_rows
+FROM ratings WHERE item_id NOT IN (SELECT item_id FROM movies) GROUP BY item_id
+UNION ALL
+SELECT 'new_user_ratings', CAST(item_id AS VARCHAR), count(*)
+FROM new_user_ratings WHERE item_id NOT IN (SELECT item_id FROM movies) GROUP BY item_id
+UNION ALL
+SELECT 'title_ratings', title_id, count(*)
+FROM title_ratings WHERE title_id NOT IN (SELECT title_id FROM title_basics) GROUP BY title_id
+"""

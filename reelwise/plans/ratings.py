@@ -269,3 +269,125 @@ def candidate_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
 def new_user_candidate_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return new_user_candidate_counts(_hist(spark, folder), read_table(spark, folder, "movies"),
                                      read_table(spark, folder, "new_user_ratings"))
+
+
+# Reference SQL (DuckDB dialect) over the source tables registered as views.
+
+HISTORY_CTE = "hist AS (SELECT DISTINCT * FROM ratings WHERE rating BETWEEN 0.5 AND 5.0)"
+MONTH_SQL = "CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE)"
+GENRES_CTE = r"""genre_of AS (SELECT DISTINCT item_id, genre FROM (
+  SELECT item_id, unnest(CASE WHEN genres = '(no genres listed)' THEN []::VARCHAR[]
+                              ELSE string_split(genres, '|') END) AS genre FROM movies))"""
+HALF_STAR_SQL = "(rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2))"
+RELEASE_YEAR_SQL = r"""CASE WHEN regexp_extract(trim(title), '\(([0-9]{4})\)\s*$', 1) <> ''
+  THEN CAST(regexp_extract(trim(title), '\(([0-9]{4})\)\s*$', 1) AS INT) END"""
+
+ITEM_STATS_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT item_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM hist GROUP BY item_id
+"""
+
+ITEM_RATING_LISTS_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT item_id, list_sort(list(rating)) AS ratings FROM hist GROUP BY item_id
+"""
+
+GLOBAL_MEAN_RATING_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT count(*) AS n_ratings, avg(rating) AS mean_rating FROM hist
+"""
+
+USER_ACTIVITY_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT item_id) AS n_items, avg(rating) AS mean_rating,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM hist GROUP BY user_id
+"""
+
+MONTHLY_RATING_COUNTS_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT {MONTH_SQL} AS month, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT item_id) AS n_items, avg(rating) AS mean_rating
+FROM hist GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ratings)
+SELECT {MONTH_SQL} AS month, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(rated_at) > 86400000000) AS n_late,
+       max((epoch_us(received_at) - epoch_us(rated_at)) / 3600000000.0) AS max_delay_hours
+FROM d GROUP BY 1
+"""
+
+RATING_HISTOGRAM_SQL = """
+SELECT rating, count(*) AS n_rows, count(*) / (SELECT count(*) FROM ratings) AS share
+FROM ratings GROUP BY rating
+"""
+
+MOVIE_GENRE_RATING_STATS_SQL = f"""
+WITH {HISTORY_CTE}, {GENRES_CTE}
+SELECT g.genre, count(DISTINCT h.item_id) AS n_movies, count(*) AS n_ratings, avg(h.rating) AS mean_rating
+FROM hist h JOIN genre_of g ON h.item_id = g.item_id GROUP BY g.genre
+"""
+
+RELEASE_YEAR_RATING_STATS_SQL = f"""
+WITH {HISTORY_CTE}, y AS (SELECT item_id, {RELEASE_YEAR_SQL} AS release_year FROM movies)
+SELECT y.release_year, count(DISTINCT h.item_id) AS n_movies, count(*) AS n_ratings,
+       avg(h.rating) AS mean_rating
+FROM hist h JOIN y ON h.item_id = y.item_id WHERE y.release_year IS NOT NULL GROUP BY 1
+"""
+
+MOST_RATED_MOVIES_SQL = f"""
+WITH {HISTORY_CTE},
+s AS (SELECT item_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM hist GROUP BY item_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY s.n_ratings DESC, s.item_id) - 1 AS INT) AS position,
+             s.item_id, m.title, s.n_ratings, s.mean_rating
+      FROM s JOIN movies m ON s.item_id = m.item_id)
+SELECT * FROM r WHERE position < 100
+"""
+
+BEST_RATED_MOVIES_SQL = f"""
+WITH {HISTORY_CTE},
+s AS (SELECT item_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM hist GROUP BY item_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY s.mean_rating DESC, s.n_ratings DESC, s.item_id) - 1 AS INT)
+               AS position, s.item_id, m.title, s.n_ratings, s.mean_rating
+      FROM s JOIN movies m ON s.item_id = m.item_id WHERE s.n_ratings >= 25)
+SELECT * FROM r WHERE position < 100
+"""
+
+USER_GENRE_AFFINITY_SQL = f"""
+WITH {HISTORY_CTE}, {GENRES_CTE}
+SELECT h.user_id, g.genre, count(*) AS n_ratings, avg(h.rating) AS mean_rating
+FROM hist h JOIN genre_of g ON h.item_id = g.item_id GROUP BY 1, 2
+"""
+
+MONTHLY_TOP_ITEMS_SQL = f"""
+WITH {HISTORY_CTE},
+c AS (SELECT {MONTH_SQL} AS month, item_id, count(*) AS n_ratings FROM hist GROUP BY 1, 2),
+r AS (SELECT c.month, CAST(row_number() OVER (PARTITION BY c.month ORDER BY c.n_ratings DESC, c.item_id) - 1
+                           AS INT) AS position, c.item_id, m.title, c.n_ratings
+      FROM c JOIN movies m ON c.item_id = m.item_id)
+SELECT * FROM r WHERE position < 10
+"""
+
+NEW_USER_SCALE_CHECK_SQL = f"""
+SELECT user_id, count(*) AS n_rows, min(rating) AS min_rating, max(rating) AS max_rating,
+       count(*) FILTER (WHERE NOT {HALF_STAR_SQL}) AS n_off_scale,
+       count(*) FILTER (WHERE NOT {HALF_STAR_SQL}) = 0 AS on_scale
+FROM (SELECT DISTINCT * FROM new_user_ratings) GROUP BY user_id
+"""
+
+CANDIDATE_PAIRS_SQL = """
+WITH u AS (SELECT min(user_id) AS user_id FROM new_user_ratings)
+SELECT u.user_id, m.item_id FROM movies m, u
+WHERE m.item_id NOT IN (SELECT item_id FROM new_user_ratings WHERE user_id = u.user_id)
+"""
+
+NEW_USER_CANDIDATE_COUNTS_SQL = f"""
+WITH {HISTORY_CTE},
+e AS (SELECT item_id FROM hist WHERE item_id IN (SELECT item_id FROM movies)
+      GROUP BY item_id HAVING count(*) >= 25),
+p AS (SELECT DISTINCT user_id, item_id FROM new_user_ratings)
+SELECT p.user_id, count(*) AS n_rated, (SELECT count(*) FROM e) - count(e.item_id) AS n_eligible_unseen
+FROM p LEFT JOIN e ON p.item_id = e.item_id GROUP BY p.user_id
+"""

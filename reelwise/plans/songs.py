@@ -90,10 +90,10 @@ def genre_peak_years(lines: DataFrame, genre: str = "hip hop", pool: int = 1000,
     """
     numeric = songs(lines).filter(is_plain_number("score_text"))
     ranked = top_k(numeric, [F.desc("score_text"), F.desc("genre"), F.desc("title"),
-                             F.desc("year_text")], pool, position=None, skip=skip)
+                             F.desc("year_text")], pool - skip, position=None, skip=skip)
     chosen = ranked.filter((F.col("year_text") != "0") & (F.col("genre") == F.lit(genre)))
     totals = chosen.groupBy("year_text").agg(
-        F.sum(F.col("score_text").cast(SCORE_SUM)).cast("double").alias("total_score"))
+        F.sum(F.col("score_text").try_cast(SCORE_SUM)).cast("double").alias("total_score"))
     return top_k(totals, [F.desc("total_score"), F.asc("year_text")], k, position=None)
 
 
@@ -106,7 +106,7 @@ def genre_year_scores(lines: DataFrame) -> DataFrame:
                           F.col("year_text").cast("int").alias("year"), "score_text")
     return (keyed.filter(F.col("genre") != "").groupBy("genre", "year").agg(
         F.count("*").alias("n_songs"),
-        F.sum(F.col("score_text").cast(SCORE_SUM)).cast("double").alias("total_score")))
+        F.sum(F.col("score_text").try_cast(SCORE_SUM)).cast("double").alias("total_score")))
 
 
 def top_songs(lines: DataFrame, k: int = 100) -> DataFrame:
@@ -159,3 +159,82 @@ def top_songs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_lines_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return song_lines_profile(read_table(spark, folder, "song_lines"))
+
+
+# Reference SQL (DuckDB dialect). A field is either quoted, with doubled quotes
+# inside, or a run of characters without comma or quote; a line is well formed when
+# it is a comma-separated sequence of such fields.
+_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+_WELL_FORMED = f"(?:{_FIELD})(?:,(?:{_FIELD}))*"
+
+
+def _unquoted(i: int) -> str:
+    return f"""CASE WHEN starts_with(raw[{i}], '"') THEN replace(raw[{i}][2:-2], '""', '"') ELSE raw[{i}] END"""
+
+
+_SONGS_CTE = f"""
+WITH k AS (
+  SELECT line_no, value, regexp_extract_all(value || ',', '({_FIELD}),', 1) AS raw FROM song_lines),
+c AS (
+  SELECT line_no, value, raw,
+         CASE WHEN value = '{HEADER_LINE}' THEN 'header'
+              WHEN value = '' THEN 'empty'
+              WHEN NOT regexp_full_match(value, '{_WELL_FORMED}') OR len(raw) <> 35 THEN 'field_count'
+              ELSE 'song' END AS kind
+  FROM k),
+songs AS (
+  SELECT line_no, {_unquoted(1)} AS song_id, {_unquoted(24)} AS score_text, {_unquoted(30)} AS genre,
+         {_unquoted(34)} AS title, {_unquoted(35)} AS year_text
+  FROM c WHERE kind = 'song')
+"""
+
+_PLAIN_NUMBER_SQL = r"regexp_full_match(score_text, '-?[0-9]+(\.[0-9]+)?')"
+
+PARSE_SONG_LINES_SQL = _SONGS_CTE + f"""
+SELECT line_no, song_id, score_text,
+       CASE WHEN {_PLAIN_NUMBER_SQL} THEN CAST(score_text AS DOUBLE) END AS score,
+       genre, title, year_text,
+       CASE WHEN regexp_full_match(year_text, '[0-9]{{4}}') AND year_text <> '0000'
+            THEN CAST(year_text AS INT) END AS year
+FROM songs
+"""
+
+GENRE_PEAK_YEARS_SQL = _SONGS_CTE + f"""
+, pool AS (
+  SELECT * FROM songs WHERE {_PLAIN_NUMBER_SQL}
+  ORDER BY score_text DESC, genre DESC, title DESC, year_text DESC
+  LIMIT 998 OFFSET 2),
+totals AS (
+  SELECT year_text, CAST(sum(CAST(score_text AS DECIMAL(38,12))) AS DOUBLE) AS total_score
+  FROM pool WHERE year_text <> '0' AND genre = 'hip hop' GROUP BY year_text)
+SELECT year_text, total_score FROM totals ORDER BY total_score DESC, year_text LIMIT 12
+"""
+
+GENRE_YEAR_SCORES_SQL = _SONGS_CTE + f"""
+SELECT lower(trim(genre)) AS genre, CAST(year_text AS INT) AS year, count(*) AS n_songs,
+       CAST(sum(CAST(score_text AS DECIMAL(38,12))) AS DOUBLE) AS total_score
+FROM songs
+WHERE {_PLAIN_NUMBER_SQL} AND regexp_full_match(year_text, '[0-9]{{4}}') AND year_text <> '0'
+  AND trim(genre) <> ''
+GROUP BY 1, 2
+"""
+
+TOP_SONGS_SQL = _SONGS_CTE + f"""
+, ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY CAST(score_text AS DOUBLE) DESC, line_no) - 1 AS INT) AS position,
+         line_no, song_id, CAST(score_text AS DOUBLE) AS score, genre, title, year_text
+  FROM songs WHERE {_PLAIN_NUMBER_SQL})
+SELECT * FROM ranked WHERE position < 100
+"""
+
+SONG_LINES_PROFILE_SQL = _SONGS_CTE + f"""
+SELECT count(*) AS n_lines,
+       count(*) FILTER (WHERE kind = 'header') AS n_header,
+       count(*) FILTER (WHERE kind = 'empty') AS n_empty,
+       count(*) FILTER (WHERE kind = 'field_count') AS n_malformed,
+       count(*) FILTER (WHERE kind = 'song') AS n_songs,
+       count(*) FILTER (WHERE kind = 'song'
+                        AND regexp_full_match({_unquoted(24)}, '-?[0-9]+(\\.[0-9]+)?')) AS n_numeric_score,
+       count(*) FILTER (WHERE kind = 'song' AND {_unquoted(35)} = '0') AS n_unknown_year
+FROM c
+"""

@@ -105,7 +105,7 @@ def top_titles_chart(title_ratings: DataFrame, basics: DataFrame, min_votes: int
 def clean_title_basics(basics: DataFrame) -> DataFrame:
     """Typed catalogue with real NULLs, one row per title."""
     def as_int(name: str):
-        return F.when(whole_digits(name), F.col(name).cast("int"))
+        return F.when(whole_digits(name), F.col(name).try_cast("int"))
 
     return _titles(basics).select(
         "title_id", "title_type", "primary_title", "original_title",
@@ -281,3 +281,135 @@ def top_titles_per_genre_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_vote_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_vote_percentiles(read_table(spark, folder, "title_ratings"))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, over the source
+# tables registered as views under their names.
+
+MOST_VOTED_TITLES_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM title_basics), r AS (SELECT DISTINCT * FROM title_ratings)
+SELECT b.title_id, b.primary_title AS title, r.avg_rating, r.num_votes
+FROM b JOIN r ON b.title_id = r.title_id
+WHERE b.start_year = '2001'
+ORDER BY r.num_votes DESC, b.title_id
+LIMIT 16605
+"""
+
+BEST_RATED_TITLES_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM title_basics), r AS (SELECT DISTINCT * FROM title_ratings)
+SELECT b.title_id, b.primary_title AS title, r.avg_rating, r.num_votes
+FROM b JOIN r ON b.title_id = r.title_id
+WHERE b.start_year = '2001' AND r.num_votes > 10000
+ORDER BY r.avg_rating DESC, b.title_id
+LIMIT 16605
+"""
+
+RATINGS_EXTREMES_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM title_ratings),
+a AS (SELECT 'avg_rating' AS sorted_by,
+             CAST(row_number() OVER (ORDER BY avg_rating DESC, title_id) - 1 AS INT) AS position,
+             title_id, avg_rating, num_votes FROM r),
+v AS (SELECT 'num_votes' AS sorted_by,
+             CAST(row_number() OVER (ORDER BY num_votes DESC, title_id) - 1 AS INT) AS position,
+             title_id, avg_rating, num_votes FROM r)
+SELECT * FROM a WHERE position < 20
+UNION ALL
+SELECT * FROM v WHERE position < 20
+"""
+
+RATINGS_EXTREMES_TEXT_SQL = r"""
+WITH t AS (
+  SELECT title_id, printf('%.1f', avg_rating) AS avg_rating_text,
+         CAST(num_votes AS VARCHAR) AS num_votes_text
+  FROM title_ratings
+  UNION ALL SELECT 'title_id', 'avg_rating', 'num_votes'),
+a AS (SELECT 'avg_rating' AS sorted_by,
+             CAST(row_number() OVER (ORDER BY avg_rating_text DESC, title_id) - 1 AS INT) AS position,
+             title_id, avg_rating_text, num_votes_text FROM t),
+v AS (SELECT 'num_votes' AS sorted_by,
+             CAST(row_number() OVER (ORDER BY num_votes_text DESC, title_id) - 1 AS INT) AS position,
+             title_id, avg_rating_text, num_votes_text FROM t)
+SELECT * FROM a WHERE position < 20
+UNION ALL
+SELECT * FROM v WHERE position < 20
+"""
+
+TOP_TITLES_CHART_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM title_ratings),
+ranked AS (SELECT title_id, avg_rating,
+                  CAST(row_number() OVER (ORDER BY num_votes DESC, title_id) - 1 AS INT) AS position
+           FROM r WHERE num_votes >= 800),
+b AS (SELECT DISTINCT title_id, primary_title, genres FROM title_basics)
+SELECT ranked.position, ranked.title_id, ranked.avg_rating,
+       CASE WHEN b.genres = '\N' THEN NULL ELSE split_part(b.genres, ',', 1) END AS genre,
+       b.primary_title AS title
+FROM ranked JOIN b ON ranked.title_id = b.title_id
+WHERE ranked.position < 100
+"""
+
+LOAD_TITLE_BASICS_SQL = r"""
+SELECT DISTINCT title_id, title_type, primary_title, original_title,
+       CASE is_adult WHEN '1' THEN true WHEN '0' THEN false END AS is_adult,
+       CASE WHEN regexp_full_match(start_year, '[0-9]+') THEN TRY_CAST(start_year AS INT) END AS start_year,
+       CASE WHEN regexp_full_match(end_year, '[0-9]+') THEN TRY_CAST(end_year AS INT) END AS end_year,
+       CASE WHEN regexp_full_match(runtime_minutes, '[0-9]+') THEN TRY_CAST(runtime_minutes AS INT) END
+         AS runtime_minutes,
+       CASE WHEN genres = '\N' THEN NULL ELSE string_split(genres, ',') END AS genres
+FROM title_basics
+"""
+
+LOAD_TITLE_RATINGS_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM title_ratings), b AS (SELECT DISTINCT title_id FROM title_basics)
+SELECT r.title_id, r.avg_rating, r.num_votes, b.title_id IS NOT NULL AS in_catalogue
+FROM r LEFT JOIN b ON r.title_id = b.title_id
+"""
+
+TITLE_BASICS_PROFILE_SQL = r"""
+WITH long AS (UNPIVOT title_basics ON COLUMNS(*) INTO NAME column_name VALUE value)
+SELECT column_name, count(*) AS n_rows, count(*) FILTER (WHERE value = '\N') AS n_missing,
+       count(DISTINCT value) AS n_distinct
+FROM long GROUP BY column_name
+"""
+
+TITLES_PER_YEAR_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM title_basics), r AS (SELECT DISTINCT * FROM title_ratings)
+SELECT CAST(b.start_year AS INT) AS start_year, count(*) AS n_titles, count(r.num_votes) AS n_rated,
+       CAST(coalesce(sum(r.num_votes), 0) AS BIGINT) AS total_votes, avg(r.avg_rating) AS mean_avg_rating
+FROM b LEFT JOIN r ON b.title_id = r.title_id
+WHERE regexp_full_match(b.start_year, '[0-9]{4}')
+GROUP BY 1
+"""
+
+GENRE_TITLE_STATS_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM title_basics), r AS (SELECT DISTINCT * FROM title_ratings),
+g AS (SELECT DISTINCT title_id, genre FROM (
+        SELECT title_id, unnest(string_split(genres, ',')) AS genre FROM b WHERE genres <> '\N'))
+SELECT g.genre, count(*) AS n_titles, count(r.num_votes) AS n_rated,
+       CAST(coalesce(sum(r.num_votes), 0) AS BIGINT) AS total_votes,
+       sum(r.avg_rating * r.num_votes) / sum(r.num_votes) AS weighted_rating
+FROM g LEFT JOIN r ON g.title_id = r.title_id
+GROUP BY g.genre
+"""
+
+TOP_TITLES_PER_YEAR_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM title_basics), r AS (SELECT DISTINCT * FROM title_ratings),
+j AS (SELECT CAST(b.start_year AS INT) AS start_year, b.title_id, b.primary_title AS title,
+             r.avg_rating, r.num_votes
+      FROM b JOIN r ON b.title_id = r.title_id
+      WHERE regexp_full_match(b.start_year, '[0-9]{4}')),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY start_year ORDER BY num_votes DESC, title_id) - 1
+                     AS INT) AS position FROM j)
+SELECT start_year, position, title_id, title, avg_rating, num_votes FROM k WHERE position < 10
+"""
+
+TOP_TITLES_PER_GENRE_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM title_basics), r AS (SELECT DISTINCT * FROM title_ratings),
+g AS (SELECT DISTINCT title_id, primary_title, genre FROM (
+        SELECT title_id, primary_title, unnest(string_split(genres, ',')) AS genre
+        FROM b WHERE genres <> '\N')),
+j AS (SELECT g.genre, g.title_id, g.primary_title AS title, r.avg_rating, r.num_votes
+      FROM g JOIN r ON g.title_id = r.title_id WHERE r.num_votes > 10000),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY genre
+                     ORDER BY avg_rating DESC, num_votes DESC, title_id) - 1 AS INT) AS position FROM j)
+SELECT genre, position, title_id, title, avg_rating, num_votes FROM k WHERE position < 10
+"""
