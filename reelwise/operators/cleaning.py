@@ -45,8 +45,12 @@ def classify_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     estimated size is under the broadcast threshold and otherwise falls back to a
     sort-merge join, whose hot-item partition adaptive execution splits.
     """
-    flagged = ratings.select(*RATING_COLUMNS).dropDuplicates().join(
-        catalogue_ids(movies), "item_id", "left")
+    return with_reason(ratings.select(*RATING_COLUMNS).dropDuplicates(), movies)
+
+
+def with_reason(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rating rows with ``reason`` (NULL when valid); works on streams as well."""
+    flagged = ratings.join(catalogue_ids(movies), "item_id", "left")
     reason = (F.when(F.col("rating").isNull(), F.lit(NULL_RATING))
                .when(~half_star("rating"), F.lit(OFF_SCALE))
                .when(F.col("_in_catalogue").isNull(), F.lit(UNKNOWN_ITEM)))
