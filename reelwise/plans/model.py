@@ -29,9 +29,10 @@ def split_ratings(hist: DataFrame) -> DataFrame:
                        split_name(split_bucket("user_id", "item_id")).alias("split"))
 
 
-def split_frames(hist: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(train, test, validation), each (user_id, item_id, rating)."""
-    split = split_ratings(hist)
+def split_frames(hist: DataFrame, split: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(train, test, validation), each (user_id, item_id, rating); ``split`` may be
+    an already computed (and persisted) ``split_ratings`` result."""
+    split = split if split is not None else split_ratings(hist)
     part = [split.filter(F.col("split") == name).select("user_id", "item_id", "rating")
             for name in ("train", "test", "validation")]
     return part[0], part[1], part[2]
@@ -92,9 +93,15 @@ def metrics_frame(spark: SparkSession, rows) -> DataFrame:
 
 
 def tune(hist: DataFrame, ranks=TUNE_RANKS, regs=(mf.REG_PARAM,)):
-    train, _, validation = split_frames(hist)
-    grid = [mf.AlsSettings(rank=r, reg_param=g) for r in ranks for g in regs]
-    rows, models = score_settings(train, validation, grid)
+    """Fit and score every (rank, lambda). The split history is persisted for the
+    grid, so the de-duplication and hashing run once rather than once per model."""
+    split = split_ratings(hist).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, _, validation = split_frames(hist, split)
+        grid = [mf.AlsSettings(rank=r, reg_param=g) for r in ranks for g in regs]
+        rows, models = score_settings(train, validation, grid)
+    finally:
+        split.unpersist()
     return metrics_frame(hist.sparkSession, rows), rows, models
 
 
