@@ -6,6 +6,8 @@ repartitioned or re-read, and every row of a pair stays on one side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,23 +57,35 @@ def item_mean_baseline_mse(hist: DataFrame) -> DataFrame:
     return mf.mse(validation.join(means, "item_id"))
 
 
-def score_settings(train: DataFrame, validation: DataFrame, grid: list[mf.AlsSettings]):
+# Models of a grid fitted at the same time, as Spark ML's tuning estimators do with
+# their ``parallelism`` parameter; each fit is still a distributed Spark job.
+GRID_PARALLELISM = 3
+
+
+def score_settings(train: DataFrame, validation: DataFrame, grid: list[mf.AlsSettings],
+                   parallelism: int = GRID_PARALLELISM):
     """Fit one model per setting on ``train`` and score ``validation``.
 
-    Returns the metric rows, one per setting, and the fitted models. The training
-    rows are persisted once for the whole grid and released afterwards.
+    Returns the metric rows, one per setting in grid order, and the fitted models.
+    The training rows are persisted once for the whole grid and released afterwards.
+    Fits are independent and seeded, so running them concurrently does not change
+    any result.
     """
     ensure_checkpoint_dir(train.sparkSession)
     train = mf.interactions(train).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, models = [], {}
+
+    def run(settings: mf.AlsSettings):
+        model = mf.fit(train, settings)
+        metric = mf.mse(mf.predict(validation, model)).first()
+        return (settings.rank, settings.reg_param, metric["mse"], metric["n_scored"]), model
+
     try:
-        for settings in grid:
-            model = mf.fit(train, settings)
-            metric = mf.mse(mf.predict(validation, model)).first()
-            rows.append((settings.rank, settings.reg_param, metric["mse"], metric["n_scored"]))
-            models[(settings.rank, settings.reg_param)] = model
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(run, grid))
     finally:
         train.unpersist()
+    rows = [row for row, _ in results]
+    models = {(row[0], row[1]): model for row, model in results}
     return rows, models
 
 
