@@ -201,6 +201,19 @@ def new_user_candidate_counts(hist: DataFrame, movies: DataFrame, new_ratings: D
     )
 
 
+def genre_rating_trend(hist: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per movie genre and UTC year of rating: history rows, distinct raters and the
+    mean rating, to follow how taste moves over time."""
+    genre_lists = movies.select(
+        "item_id", F.array_distinct(list_entries("genres", "|", empty_marker=NO_GENRES)).alias("gl"))
+    rated = hist.select("user_id", "item_id", "rating", F.year(utc_month("rated_at")).alias("year"))
+    return (rated.join(genre_lists, "item_id")
+            .select("year", F.explode("gl").alias("genre"), "user_id", "rating")
+            .groupBy("genre", "year")
+            .agg(F.count("*").alias("n_ratings"), F.countDistinct("user_id").alias("n_users"),
+                 F.avg("rating").alias("mean_rating")))
+
+
 def _hist(spark: SparkSession, folder: str) -> DataFrame:
     return history(read_table(spark, folder, "ratings"))
 
@@ -266,6 +279,10 @@ def candidate_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
                            read_table(spark, folder, "new_user_ratings"))
 
 
+def genre_rating_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return genre_rating_trend(_hist(spark, folder), read_table(spark, folder, "movies"))
+
+
 def new_user_candidate_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return new_user_candidate_counts(_hist(spark, folder), read_table(spark, folder, "movies"),
                                      read_table(spark, folder, "new_user_ratings"))
@@ -391,3 +408,10 @@ p AS (SELECT DISTINCT user_id, item_id FROM new_user_ratings)
 SELECT p.user_id, count(*) AS n_rated, (SELECT count(*) FROM e) - count(e.item_id) AS n_eligible_unseen
 FROM p LEFT JOIN e ON p.item_id = e.item_id GROUP BY p.user_id
 """
+
+GENRE_RATING_TREND_SQL = f"""
+WITH {HISTORY_CTE}, {GENRES_CTE}
+SELECT g.genre, CAST(year(rated_at AT TIME ZONE 'UTC') AS INT) AS year, count(*) AS n_ratings,
+       count(DISTINCT h.user_id) AS n_users, avg(h.rating) AS mean_rating
+FROM hist h JOIN genre_of g ON h.item_id = g.item_id GROUP BY 1, 2
+"""

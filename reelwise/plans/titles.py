@@ -193,6 +193,19 @@ def top_titles_per_genre(basics: DataFrame, title_ratings: DataFrame, votes_abov
                          "avg_rating", "num_votes")
 
 
+def title_type_vote_stats(basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """Per kind of title (movie, short, tvSeries, ...): titles, rated titles, votes
+    and the vote-weighted rating."""
+    rated = _rated_titles(basics, title_ratings)
+    weighted = F.col("avg_rating").cast("decimal(10,1)") * F.col("num_votes")
+    return rated.groupBy("title_type").agg(
+        F.count("*").alias("n_titles"),
+        F.count("num_votes").alias("n_rated"),
+        F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
+        (F.sum(weighted).cast("double") / F.sum("num_votes")).alias("weighted_rating"),
+    )
+
+
 VOTE_PERCENTILES = [0.5, 0.9, 0.99, 0.999]
 
 
@@ -279,6 +292,11 @@ def top_titles_per_genre_job(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "title_ratings"))
 
 
+def title_type_vote_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    return title_type_vote_stats(read_table(spark, folder, "title_basics"),
+                                 read_table(spark, folder, "title_ratings"))
+
+
 def approx_vote_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_vote_percentiles(read_table(spark, folder, "title_ratings"))
 
@@ -413,3 +431,12 @@ k AS (SELECT *, CAST(row_number() OVER (PARTITION BY genre
                      ORDER BY avg_rating DESC, num_votes DESC, title_id) - 1 AS INT) AS position FROM j)
 SELECT genre, position, title_id, title, avg_rating, num_votes FROM k WHERE position < 10
 """
+
+TITLE_TYPE_VOTE_STATS_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM title_basics), r AS (SELECT DISTINCT * FROM title_ratings)
+SELECT b.title_type, count(*) AS n_titles, count(r.num_votes) AS n_rated,
+       CAST(coalesce(sum(r.num_votes), 0) AS BIGINT) AS total_votes,
+       sum(r.avg_rating * r.num_votes) / sum(r.num_votes) AS weighted_rating
+FROM b LEFT JOIN r ON b.title_id = r.title_id
+GROUP BY b.title_type
+"""
