@@ -143,3 +143,39 @@ def test_regularised_model_beats_the_mean(spark, sf001):
     (rank, reg, mse, n_scored), = rows
     assert np.isfinite(mse) and n_scored > 0
     assert mse < baseline
+
+
+def test_similar_items_equal_brute_force_cosine(spark, hist, fitted, sf0001):
+    from reelwise.plans.ratings import eligible_items
+
+    eligible = eligible_items(hist, spark.read.parquet(f"{sf0001}/movies.parquet"), 25)
+    got = {}
+    for r in sorted(recommend.similar_from_model(fitted, eligible, 5).collect(),
+                    key=lambda r: (r.item_id, r.position)):
+        assert -1.0 <= r.similarity <= 1.0
+        got.setdefault(r.item_id, []).append(r.other_item_id)
+    items = _factors(mf.item_factors(fitted), "item_id", "item_features")
+    unit = {i: items[i] / np.linalg.norm(items[i]) for i in {r.item_id for r in eligible.collect()}}
+    want = _brute_top_k(unit, unit, 5, {(i, i) for i in unit})
+    assert got == want
+
+
+def test_recommend_new_user_writes_tuple_lines(spark, sf0001, tmp_path):
+    out = str(tmp_path / "rec")
+    rows = recommend.recommend_new_user_job(spark, sf0001, out_dir=out).collect()
+    lines = [r.value for r in spark.read.text(f"{out}/top_movies").collect()]
+    assert 0 < len(rows) <= 25 and len(lines) == len(rows)
+    assert all(line.startswith("(") and line.endswith(")") for line in lines)
+    new = spark.read.parquet(f"{sf0001}/new_user_ratings.parquet")
+    first = new.agg(F.min("user_id")).first()[0]
+    rated = {r.item_id for r in new.filter(F.col("user_id") == first).collect()}
+    assert not rated & {r.item_id for r in rows}
+    assert all(r.n_ratings >= 25 for r in rows)
+
+
+def test_fit_factors_has_no_nan(spark, sf0001, tmp_path):
+    from reelwise.plans.model import fit_factors_job
+
+    rows = fit_factors_job(spark, sf0001, out_dir=str(tmp_path / "f")).collect()
+    assert {r.side for r in rows} == {"user", "item"}
+    assert all(len(r.features) == mf.RANK and all(np.isfinite(r.features)) for r in rows)
