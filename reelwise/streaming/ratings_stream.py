@@ -35,6 +35,8 @@ RATINGS_SCHEMA = StructType([
 # Rows arrive at most 40 days after they were rated; one more day of margin.
 ARRIVAL_BOUND = "41 days"
 ARRIVAL_BOUND_MS = 41 * 86_400_000
+# Hash buckets of a summary table. A micro-batch rewrites the buckets its changed
+# keys fall in, so size buckets to a few hundred MB on a large table.
 KEY_BUCKETS = 16
 
 ITEM_STATS_SCHEMA = StructType([
@@ -102,11 +104,12 @@ def clean_history(spark: SparkSession, out_dir: str) -> DataFrame:
             .parquet(f"{out_dir}/ratings_clean/batch_id=*").select(*RATING_COLUMNS))
 
 
-def _keyed_sink(spark: SparkSession, path: str, keys: list[str], schema: StructType):
+def _keyed_sink(spark: SparkSession, path: str, keys: list[str], schema: StructType,
+                buckets: int = KEY_BUCKETS):
     create_keyed_table(spark, path, schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(spark, path, batch.select(*schema.fieldNames()), keys, KEY_BUCKETS)
+        replace_rows(spark, path, batch.select(*schema.fieldNames()), keys, buckets)
 
     return sink
 
@@ -124,14 +127,15 @@ def _item_stats_update():
 
 
 def item_stats_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,
-                      checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
+                      checkpoint_dir: str, files_per_batch: int = 1,
+                      buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Per-item row count and mean, kept in streaming state and upserted into
     ``table`` for the items each micro-batch changes."""
     valid = valid_arrivals(arriving_ratings(spark, source_dir, files_per_batch), movies)
     stats = valid.select("item_id", "rating").groupBy("item_id").applyInPandasWithState(
         _item_stats_update(), ITEM_STATS_SCHEMA, "n long, total double", "append",
         GroupStateTimeout.NoTimeout)
-    return _run(stats, _keyed_sink(spark, table, ["item_id"], ITEM_STATS_SCHEMA), checkpoint_dir)
+    return _run(stats, _keyed_sink(spark, table, ["item_id"], ITEM_STATS_SCHEMA, buckets), checkpoint_dir)
 
 
 def _daily_update(bound_ms: int):
@@ -156,7 +160,8 @@ def _daily_update(bound_ms: int):
 
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,
-                        checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
+                        checkpoint_dir: str, files_per_batch: int = 1,
+                        buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Per UTC day of rating: distinct valid rows, distinct users, mean rating.
 
     A day's state (its counters and set of users) lives until the watermark passes
@@ -167,7 +172,7 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, movies: DataFrame,
     daily = keyed.groupBy("day").applyInPandasWithState(
         _daily_update(ARRIVAL_BOUND_MS), DAILY_SCHEMA, "n long, total double, users array<bigint>", "append",
         GroupStateTimeout.EventTimeTimeout)
-    return _run(daily, _keyed_sink(spark, table, ["day"], DAILY_SCHEMA), checkpoint_dir)
+    return _run(daily, _keyed_sink(spark, table, ["day"], DAILY_SCHEMA, buckets), checkpoint_dir)
 
 
 def _activity_update():
@@ -188,7 +193,8 @@ def _activity_update():
 
 
 def user_activity_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,
-                         checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
+                         checkpoint_dir: str, files_per_batch: int = 1,
+                         buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Per user: distinct valid rows, distinct items, first and last rating time.
     A user's item set is bounded by the catalogue."""
     valid = valid_arrivals(arriving_ratings(spark, source_dir, files_per_batch), movies)
@@ -196,7 +202,7 @@ def user_activity_stream(spark: SparkSession, source_dir: str, movies: DataFrame
         _activity_update(), USER_ACTIVITY_SCHEMA,
         "n long, items array<bigint>, first timestamp, last timestamp", "append",
         GroupStateTimeout.NoTimeout)
-    return _run(activity, _keyed_sink(spark, table, ["user_id"], USER_ACTIVITY_SCHEMA), checkpoint_dir)
+    return _run(activity, _keyed_sink(spark, table, ["user_id"], USER_ACTIVITY_SCHEMA, buckets), checkpoint_dir)
 
 
 def read_table_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
