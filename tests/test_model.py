@@ -179,3 +179,19 @@ def test_fit_factors_has_no_nan(spark, sf0001, tmp_path):
     rows = fit_factors_job(spark, sf0001, out_dir=str(tmp_path / "f")).collect()
     assert {r.side for r in rows} == {"user", "item"}
     assert all(len(r.features) == mf.RANK and all(np.isfinite(r.features)) for r in rows)
+
+
+def test_validation_predictions_and_test_score_are_consistent(hist):
+    preds = plans_model.validation_predictions(hist).collect()
+    _, _, validation = plans_model.split_frames(hist)
+    assert 0 < len(preds) <= validation.count()
+    for r in preds:
+        assert np.isfinite(r.prediction)
+        assert abs(r.squared_error - (r.rating - r.prediction) ** 2) < 1e-12
+    metrics = plans_model.tune_rank(hist).collect()
+    best = [m.rank for m in metrics if m.is_best]
+    finite = [m for m in metrics if m.mse is not None and np.isfinite(m.mse)]
+    assert best == [min(finite, key=lambda m: (m.mse, m.rank)).rank]
+    scored = plans_model.evaluate_test_split(hist).first()
+    _, test, _ = plans_model.split_frames(hist)
+    assert scored.rank == best[0] and np.isfinite(scored.mse) and 0 < scored.n_scored <= test.count()
