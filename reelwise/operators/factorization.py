@@ -22,8 +22,9 @@ RANK = 10
 REG_PARAM = 0.01
 MAX_ITER = 10
 SEED = 5
-# Factor blocks per side. Pinned, because the initial factors depend on the block
-# layout; raise it on a large cluster so every executor core gets a block.
+# Factor blocks per side: at least this many, and one per default task slot on a
+# larger cluster. The initial factors depend on the block layout, so pass
+# ``num_blocks`` to pin it when results must repeat across clusters.
 NUM_BLOCKS = 10
 
 
@@ -33,7 +34,7 @@ class AlsSettings:
     reg_param: float = REG_PARAM
     max_iter: int = MAX_ITER
     seed: int = SEED
-    num_blocks: int = NUM_BLOCKS
+    num_blocks: int | None = None
 
 
 def interactions(df: DataFrame) -> DataFrame:
@@ -42,10 +43,17 @@ def interactions(df: DataFrame) -> DataFrame:
     return df.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
 
 
+def factor_blocks(ratings: DataFrame, settings: AlsSettings) -> int:
+    if settings.num_blocks:
+        return settings.num_blocks
+    return max(NUM_BLOCKS, ratings.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
+    blocks = factor_blocks(ratings, settings)
     als = ALS(
         rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
-        seed=settings.seed, numUserBlocks=settings.num_blocks, numItemBlocks=settings.num_blocks,
+        seed=settings.seed, numUserBlocks=blocks, numItemBlocks=blocks,
         implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
         userCol="user_id", itemCol="item_id", ratingCol="rating",
         intermediateStorageLevel="MEMORY_AND_DISK", finalStorageLevel="MEMORY_AND_DISK",

@@ -96,3 +96,28 @@ def test_export_replaces_only_months_in_the_input(spark, tmp_path):
     counts = {str(r.month): r.n_rows for r in hist_plans.partition_counts(spark, path).collect()}
     assert counts == {"2020-01-01": 1, "2020-02-01": 1}
     assert spark.read.parquet(path).filter(F.col("user_id") == 2).count() == 1
+
+
+def test_load_ratings_splits_every_distinct_row_once(spark, odd, tmp_path):
+    from tests.compare import duck
+
+    out = str(tmp_path / "load")
+    clean = hist_plans.load_ratings_job(spark, odd, out_dir=out)
+    quarantine = hist_plans.quarantined_ratings(spark, out)
+    report = spark.read.parquet(f"{out}/ratings_report").first()
+    con = duck(odd)
+    n_rows, n_distinct = con.execute(
+        "SELECT count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)) FROM ratings").fetchone()
+    reasons = dict(con.execute("""
+        SELECT CASE WHEN rating IS NULL THEN 'null_rating'
+                    WHEN NOT (rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)) THEN 'off_scale'
+                    ELSE 'unknown_item' END, count(*)
+        FROM (SELECT DISTINCT * FROM ratings) d
+        WHERE rating IS NULL OR NOT (rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2))
+              OR item_id NOT IN (SELECT item_id FROM movies)
+        GROUP BY 1""").fetchall())
+    got = {r.reason: r["count"] for r in quarantine.groupBy("reason").count().collect()}
+    assert got == reasons
+    assert clean.count() + quarantine.count() == n_distinct
+    assert (report.n_rows, report.n_distinct_rows, report.n_repeats) == (n_rows, n_distinct, n_rows - n_distinct)
+    assert report.n_valid == clean.count()
