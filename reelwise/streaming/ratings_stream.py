@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
-    DateType, DoubleType, LongType, StructField, StructType, TimestampType,
+    DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from reelwise.functions.ratings import half_star, utc_day
@@ -38,6 +38,9 @@ ARRIVAL_BOUND_MS = 41 * 86_400_000
 # Hash buckets of a summary table. A micro-batch rewrites the buckets its changed
 # keys fall in, so size buckets to a few hundred MB on a large table.
 KEY_BUCKETS = 16
+VALID = "valid"
+INGESTED_SCHEMA = StructType(list(RATINGS_SCHEMA.fields) + [
+    StructField("batch_id", LongType()), StructField("status", StringType())])
 
 ITEM_STATS_SCHEMA = StructType([
     StructField("item_id", LongType()), StructField("n_ratings", LongType()),
@@ -82,26 +85,34 @@ def _run(query_df: DataFrame, sink, checkpoint_dir: str, output_mode: str = "app
 
 def ingest_ratings(spark: SparkSession, source_dir: str, movies: DataFrame, out_dir: str,
                    checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Append distinct valid rows to the clean history and invalid ones, with their
-    reason, to the quarantine. Each micro-batch writes its own ``batch_id``
-    partition in overwrite mode, so a replayed batch replaces its earlier output."""
+    """Append distinct rows, each under its outcome: ``status`` 'valid' for the clean
+    history, or the quarantine reason. Each micro-batch writes one folder,
+    ``batch_id=<n>``, in overwrite mode, so a replayed batch replaces its earlier
+    output and nothing is written twice."""
     classified = with_reason(distinct_arrivals(arriving_ratings(spark, source_dir, files_per_batch)),
                              movies)
+    status = F.coalesce(F.col("reason"), F.lit(VALID)).alias("status")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        (batch.filter(F.col("reason").isNull()).select(*RATING_COLUMNS)
-         .write.mode("overwrite").parquet(f"{out_dir}/ratings_clean/batch_id={batch_id}"))
-        (batch.filter(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(f"{out_dir}/ratings_quarantine/batch_id={batch_id}"))
-        batch.unpersist()
+        (batch.select(*RATING_COLUMNS, status).write.mode("overwrite").partitionBy("status")
+         .parquet(f"{out_dir}/ratings_by_status/batch_id={batch_id}"))
 
     return _run(classified, sink, checkpoint_dir)
 
 
+def _ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    return (spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{out_dir}/ratings_by_status")
+            .parquet(f"{out_dir}/ratings_by_status/batch_id=*"))
+
+
 def clean_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.schema(RATINGS_SCHEMA).option("basePath", f"{out_dir}/ratings_clean")
-            .parquet(f"{out_dir}/ratings_clean/batch_id=*").select(*RATING_COLUMNS))
+    """The clean history appended by ``ingest_ratings``."""
+    return _ingested(spark, out_dir).filter(F.col("status") == VALID).select(*RATING_COLUMNS)
+
+
+def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    return (_ingested(spark, out_dir).filter(F.col("status") != VALID)
+            .select(*RATING_COLUMNS, F.col("status").alias("reason")))
 
 
 def _keyed_sink(spark: SparkSession, path: str, keys: list[str], schema: StructType,
@@ -210,6 +221,6 @@ def read_table_rows(spark: SparkSession, table: str, schema: StructType) -> Data
 
 
 __all__ = [
-    "arriving_ratings", "clean_history", "daily_counts_stream", "ingest_ratings",
+    "arriving_ratings", "clean_history", "daily_counts_stream", "ingest_ratings", "quarantine",
     "item_stats_stream", "read_table_rows", "user_activity_stream",
 ]
