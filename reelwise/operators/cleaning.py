@@ -26,16 +26,6 @@ def history(ratings: DataFrame) -> DataFrame:
     return ratings.filter(in_range("rating")).dropDuplicates()
 
 
-def history_by_pair(ratings: DataFrame) -> DataFrame:
-    """The history, hash-partitioned by (user_id, item_id).
-
-    For jobs that aggregate per pair: one shuffle on the pair serves both the
-    de-duplication (a row's pair is part of the row) and the per-pair aggregate.
-    A pair holds only its few versions, so it is never a hot key.
-    """
-    return ratings.filter(in_range("rating")).repartition("user_id", "item_id").dropDuplicates()
-
-
 def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
     """Exact repeated rows once. ``key`` may name a column whose equal values are
     known to be copies, which shuffles on that column alone."""
