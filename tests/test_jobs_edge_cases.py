@@ -43,6 +43,8 @@ def test_genre_peak_years_filters_only_after_the_pool(spark):
         fields[23], fields[29], fields[33], fields[34] = score, genre, title, year
         return ",".join(fields)
 
+    # Export lines made up for the test, with a repeated header, an empty line and a
+    # line cut short.
     values = [header, line("9", "rock", "2000"), line("8", "rock", "2000"), line("7", "hip hop", "2001"),
               line("6", "hip hop", "0"), line("5", "hip hop", "2002"), header, "", "a,b",
               line("4", "hip hop", "2003")]
