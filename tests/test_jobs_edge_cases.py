@@ -123,3 +123,18 @@ def test_load_ratings_splits_every_distinct_row_once(spark, odd, tmp_path):
     assert clean.count() + quarantine.count() == n_distinct
     assert (report.n_rows, report.n_distinct_rows, report.n_repeats) == (n_rows, n_distinct, n_rows - n_distinct)
     assert report.n_valid == clean.count()
+
+
+def test_keyed_upsert_replaces_rows_and_replays_cleanly(spark, tmp_path):
+    from reelwise.sources.keyed import create_keyed_table, replace_rows, table_rows
+
+    schema_df = spark.createDataFrame([(1, 2, 3.5)], "item_id bigint, n_ratings bigint, mean_rating double")
+    path = str(tmp_path / "stats")
+    create_keyed_table(spark, path, schema_df.schema)
+    replace_rows(spark, path, spark.createDataFrame([(1, 2, 3.5), (2, 1, 4.0)], schema_df.schema),
+                 ["item_id"], 4)
+    update = spark.createDataFrame([(1, 3, 3.0), (3, 1, 1.0)], schema_df.schema)
+    replace_rows(spark, path, update, ["item_id"], 4)
+    replace_rows(spark, path, update, ["item_id"], 4)
+    rows = sorted(tuple(r) for r in table_rows(spark, path, schema_df.schema).collect())
+    assert rows == [(1, 3, 3.0), (2, 1, 4.0), (3, 1, 1.0)]
