@@ -138,3 +138,24 @@ def test_keyed_upsert_replaces_rows_and_replays_cleanly(spark, tmp_path):
     replace_rows(spark, path, update, ["item_id"], 4)
     rows = sorted(tuple(r) for r in table_rows(spark, path, schema_df.schema).collect())
     assert rows == [(1, 3, 3.0), (2, 1, 4.0), (3, 1, 1.0)]
+
+
+def test_raw_vote_text_sorts_as_text_with_the_header_first(spark):
+    votes = spark.createDataFrame([("t1", 9.5, 10), ("t2", 10.0, 900), ("t3", 8.0, 1000), ("t1", 9.5, 10)],
+                                  "title_id string, avg_rating double, num_votes int")
+    rows = titles.ratings_extremes_text(votes, n=5).collect()
+    by_rating = [(r.title_id, r.avg_rating_text) for r in sorted(rows, key=lambda r: r.position)
+                 if r.sorted_by == "avg_rating"]
+    assert by_rating == [("title_id", "avg_rating"), ("t1", "9.5"), ("t1", "9.5"), ("t3", "8.0"), ("t2", "10.0")]
+    by_votes = [r.num_votes_text for r in sorted(rows, key=lambda r: r.position) if r.sorted_by == "num_votes"]
+    assert by_votes == ["num_votes", "900", "1000", "10", "10"]
+
+
+def test_unknown_user_is_offered_every_movie(spark):
+    movies = spark.createDataFrame([(1, "A", "Drama"), (2, "B", "Comedy")], "item_id bigint, title string, genres string")
+    new = spark.createDataFrame([(7, 1, 4.0, dt.datetime(2024, 12, 1, tzinfo=UTC)),
+                                 (7, 1, 4.0, dt.datetime(2024, 12, 2, tzinfo=UTC))],
+                                "user_id bigint, item_id bigint, rating double, rated_at timestamp")
+    assert sorted(tuple(r) for r in rating_plans.candidate_pairs(movies, new).collect()) == [(7, 2)]
+    assert sorted(tuple(r) for r in rating_plans.candidate_pairs(movies, new, user_id=99).collect()) == [
+        (99, 1), (99, 2)]
