@@ -36,3 +36,10 @@ def test_rating_filter_reaches_the_scan(spark, sf001, capsys):
 def test_group_top_k_limits_before_the_shuffle(spark, sf001, capsys):
     text = plan_text(ratings.monthly_top_items_job(spark, sf001), capsys)
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("job", [titles.most_voted_titles_job, ratings.most_rated_movies_job,
+                                 songs.top_songs_job])
+def test_charts_use_a_bounded_top_k(spark, sf001, capsys, job):
+    text = plan_text(job(spark, sf001), capsys)
+    assert "TakeOrderedAndProject" in text
