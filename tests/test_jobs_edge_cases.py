@@ -1,6 +1,7 @@
 """Job semantics on small made-up tables with the awkward cases spelled out."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -159,3 +160,24 @@ def test_unknown_user_is_offered_every_movie(spark):
     assert sorted(tuple(r) for r in rating_plans.candidate_pairs(movies, new).collect()) == [(7, 2)]
     assert sorted(tuple(r) for r in rating_plans.candidate_pairs(movies, new, user_id=99).collect()) == [
         (99, 1), (99, 2)]
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    import glob
+
+    t0, t1 = dt.datetime(2020, 1, 1, tzinfo=UTC), dt.datetime(2021, 1, 1, tzinfo=UTC)
+    schema = "user_id bigint, item_id bigint, rating double, rated_at timestamp"
+    base = spark.createDataFrame([(u, 1, 3.0, t0) for u in range(1, 41)], schema)
+    path = str(tmp_path / "current")
+    hist_plans.create_current_table(base, path, buckets=8)
+
+    def files():
+        return {os.path.dirname(f): os.path.basename(f) for f in glob.glob(f"{path}/bucket=*/*.parquet")}
+
+    before = files()
+    hist_plans.merge_latest(spark, path, spark.createDataFrame([(7, 1, 5.0, t1)], schema), buckets=8)
+    after = files()
+    changed = {d for d in before if before[d] != after.get(d)}
+    assert len(changed) == 1
+    rows = {r.user_id: r.rating for r in spark.read.parquet(path).collect()}
+    assert len(rows) == 40 and rows[7] == 5.0 and rows[8] == 3.0
