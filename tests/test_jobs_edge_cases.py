@@ -181,3 +181,20 @@ def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert len(changed) == 1
     rows = {r.user_id: r.rating for r in spark.read.parquet(path).collect()}
     assert len(rows) == 40 and rows[7] == 5.0 and rows[8] == 3.0
+
+
+def test_ratings_profile_counts_each_defect(spark):
+    from reelwise.plans.profiles import ratings_profile
+
+    t0, t1 = dt.datetime(2020, 1, 1, tzinfo=UTC), dt.datetime(2020, 1, 3, tzinfo=UTC)
+    schema = "user_id bigint, item_id bigint, rating double, rated_at timestamp, received_at timestamp"
+    # Rows made up for the test: a repeat, a null, an off-scale value, an unknown
+    # item, a late arrival and a re-rated pair.
+    rows = [(1, 1, 3.0, t0, t0), (1, 1, 3.0, t0, t0), (1, 1, 4.0, t1, t1), (2, 1, None, t0, t0),
+            (2, 2, 6.0, t0, t0), (3, 9, 2.5, t0, t0), (3, 2, 2.5, t0, t1)]
+    movies = spark.createDataFrame([(1, "A", "Drama"), (2, "B", "Comedy")],
+                                   "item_id bigint, title string, genres string")
+    p = ratings_profile(spark.createDataFrame(rows, schema), movies).first()
+    assert (p.n_rows, p.n_distinct_rows, p.n_users, p.n_items) == (7, 6, 3, 3)
+    assert (p.n_null_rating, p.n_off_scale, p.n_unknown_item) == (1, 1, 1)
+    assert (p.n_repeated_pairs, p.n_late) == (1, 1)
