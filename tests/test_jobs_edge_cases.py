@@ -198,3 +198,18 @@ def test_ratings_profile_counts_each_defect(spark):
     assert (p.n_rows, p.n_distinct_rows, p.n_users, p.n_items) == (7, 6, 3, 3)
     assert (p.n_null_rating, p.n_off_scale, p.n_unknown_item) == (1, 1, 1)
     assert (p.n_repeated_pairs, p.n_late) == (1, 1)
+
+
+def test_genre_year_scores_normalise_genre_case_and_blanks(spark):
+    def line(score, genre, year):
+        fields = ["x"] * 35
+        fields[23], fields[29], fields[33], fields[34] = score, genre, "t", year
+        return ",".join(fields)
+
+    # Export lines made up for the test.
+    values = [songs.HEADER_LINE, line("1.5", " Hip Hop", "2001"), line("2", "hip hop ", "2001"),
+              line("3", "hip-hop", "2001"), line("4", "   ", "2001"), line("5", "rock", "0"),
+              line("1e3", "rock", "2001"), line("6", "rock", "01")]
+    df = spark.createDataFrame(list(enumerate(values)), "line_no bigint, value string")
+    got = sorted(tuple(r) for r in songs.genre_year_scores(df).collect())
+    assert got == [("hip hop", 2001, 2, 3.5), ("hip-hop", 2001, 1, 3.0)]
