@@ -74,23 +74,21 @@ def find_phrases(index: DataFrame, anchors: DataFrame, slack: int = 0, reach: in
     With ``slack`` the terms may stand up to that many words out of place, which finds
     edited passages too; ``exact`` tells whether all words of the phrase are there.
     """
-    anchors = small(anchors)
     here = F.col("position") - F.col("offset")
-    moved = (index.join(anchors, "term")
-             .select("doc_id", "phrase_id", "phrase", "rank", here.alias("start"),
-                     F.slice("around", F.least("position", F.lit(reach)) - F.col("offset") + 1, F.size("phrase")).alias("found"))
-             if slack == 0 else
-             index.join(anchors, "term")
-             .select("doc_id", "phrase_id", "phrase", "rank",
-                     F.explode(F.when(F.col("rank") == 1, F.array(here)).otherwise(F.sequence(here - slack, here + slack))).alias("start"),
-                     F.when(here >= 0, F.slice("around", F.greatest(F.least("position", F.lit(reach)) - F.col("offset"), F.lit(0)) + 1,
-                                               F.size("phrase"))).alias("found")))
-    return (moved.filter("start >= 0")
+    # The phrase's place in ``around``, counted from 1; below that its start is out of reach.
+    place = F.least("position", F.lit(reach)) - F.col("offset") + 1
+    exact = F.when(place >= 1, F.slice("around", F.greatest(place, F.lit(1)), F.size("phrase")) == F.col("phrase"))
+    # Only the rarest term fixes a start; the others may meet it within the slack.
+    starts = F.when(F.col("rank") == 1, F.array(here)).otherwise(F.sequence(here - slack, here + slack)) if slack else F.array(here)
+    flags = F.array(*[F.lit(1 << k) for k in range(RAREST)])
+    return (index.join(small(anchors), "term")
+            .select("doc_id", "phrase_id", F.size("phrase").alias("length"), "rank",
+                    (F.coalesce(exact, F.lit(False)) & (F.col("rank") == 1)).alias("exact"), F.explode(starts).alias("start"))
+            .filter("start >= 0")
             .groupBy("doc_id", "phrase_id", "start")
-            .agg(F.count_distinct("rank").alias("terms"), F.min("rank").alias("best"), F.first("phrase").alias("phrase"),
-                 F.max(F.when(F.col("rank") == 1, F.col("found") == F.col("phrase"))).alias("exact"))
-            .filter((F.col("best") == 1) & (F.col("terms") == F.least(F.lit(RAREST), F.size("phrase"))))
-            .select("doc_id", "phrase_id", "start", F.size("phrase").alias("length"), F.coalesce("exact", F.lit(False)).alias("exact")))
+            .agg(F.bit_or(F.element_at(flags, F.col("rank"))).alias("met"), F.max("length").alias("length"), F.max("exact").alias("exact"))
+            .filter(F.col("met") == 2 * F.element_at(flags, F.least("length", F.lit(RAREST))) - 1)
+            .drop("met"))
 
 
 def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
