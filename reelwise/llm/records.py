@@ -59,7 +59,7 @@ def payload_at(content: memoryview, offset: int) -> memoryview:
     return payload
 
 
-def text_encoder(tokenizer_json: str, remembered: int = 600_000) -> tuple[Callable[[list[str]], list[bytes]], int]:
+def text_encoder(tokenizer_json: str, remembered: int = 800_000) -> tuple[Callable[[list[str]], list[bytes]], int]:
     """A function from texts to their token ids as packed little-endian integers, and their width.
 
     The tokenizer must lower-case and drop white space. The stretches between blanks are
@@ -68,8 +68,23 @@ def text_encoder(tokenizer_json: str, remembered: int = 600_000) -> tuple[Callab
     tokenizer = Tokenizer.from_str(tokenizer_json)
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
     lower = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+    packed_ids = [i.to_bytes(width, "little") for i in range(tokenizer.get_vocab_size())]
     known: dict[str, bytes] = {}
 
+    def of_word(word: str) -> bytes:
+        """A word of plain letters needs no normalising or splitting, only the model."""
+        return b"".join([packed_ids[token.id] for token in tokenizer.model.tokenize(word)])
+
+    def of_any(parts: list[str]) -> list[bytes]:
+        found = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        packed = np.array(found.ids, f"<u{width}").tobytes()
+        ends = (np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(parts)), "right") * width).tolist()
+        return [packed[i:j] for i, j in zip([0, *ends], ends)]
+
+    # That holds for tokenizers that cut words from the points and commas behind them.
+    cuts_words = of_any(["plain,", "words..", "plain", ",", "words", ".."])
+    cuts_words = cuts_words[0] == of_word("plain") + cuts_words[3] and cuts_words[1] == of_word("words") + cuts_words[5]
+
     def stretches(text: str) -> list[str]:
         # Special tokens, which start with "<|", are told apart by case.
         if "<|" not in text:
@@ -80,12 +95,20 @@ def text_encoder(tokenizer_json: str, remembered: int = 600_000) -> tuple[Callab
         parts = [stretches(text) for text in texts]
         if len(known) > remembered:
             known.clear()
-        new = list({part for text in parts for part in text if part not in known})
-        if new:
-            found = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(found.ids, f"<u{width}").tobytes()
-            ends = (np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new)), "right") * width).tolist()
-            known.update(zip(new, (packed[i:j] for i, j in zip([0, *ends], ends)), strict=True))
+        new = {part for text in parts for part in text if part not in known}
+        words, other = [], set()
+        for part in new:
+            word = part.rstrip(".,")
+            if cuts_words and word.isascii() and word.isalpha() and word.islower():
+                tail = part[len(word):]
+                words.append((part, word, tail))
+                part = tail
+            if part not in known:
+                other.add(part)
+        if other:
+            known.update(zip(other, of_any(list(other)), strict=True))
+        for part, word, tail in words:
+            known[part] = (known.get(word) or of_word(word)) + known[tail]
         return [b"".join(map(known.__getitem__, text)) for text in parts]
 
     return encode, width
