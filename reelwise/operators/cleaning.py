@@ -26,12 +26,6 @@ def history(ratings: DataFrame) -> DataFrame:
     return ratings.filter(in_range("rating")).dropDuplicates()
 
 
-def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Exact repeated rows once. ``key`` may name a column whose equal values are
-    known to be copies, which shuffles on that column alone."""
-    return df.dropDuplicates([key]) if key else df.dropDuplicates()
-
-
 def catalogue_ids(movies: DataFrame) -> DataFrame:
     """Item ids of the movie catalogue (unique there), flagged for a left join."""
     return movies.select("item_id", F.lit(True).alias("_in_catalogue"))

@@ -22,9 +22,8 @@ RANK = 10
 REG_PARAM = 0.01
 MAX_ITER = 10
 SEED = 5
-# Factor blocks per side: at least this many, and one per default task slot on a
-# larger cluster. The initial factors depend on the block layout, so pass
-# ``num_blocks`` to pin it when results must repeat across clusters.
+# Factor blocks per side. The initial factors depend on the block layout, so the count is
+# fixed rather than taken from the cluster; raise it for more parallel fitting.
 NUM_BLOCKS = 10
 
 
@@ -34,7 +33,7 @@ class AlsSettings:
     reg_param: float = REG_PARAM
     max_iter: int = MAX_ITER
     seed: int = SEED
-    num_blocks: int | None = None
+    num_blocks: int = NUM_BLOCKS
 
 
 def interactions(df: DataFrame) -> DataFrame:
@@ -43,17 +42,10 @@ def interactions(df: DataFrame) -> DataFrame:
     return df.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
 
 
-def factor_blocks(ratings: DataFrame, settings: AlsSettings) -> int:
-    if settings.num_blocks:
-        return settings.num_blocks
-    return max(NUM_BLOCKS, ratings.sparkSession.sparkContext.defaultParallelism)
-
-
 def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
-    blocks = factor_blocks(ratings, settings)
     als = ALS(
         rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
-        seed=settings.seed, numUserBlocks=blocks, numItemBlocks=blocks,
+        seed=settings.seed, numUserBlocks=settings.num_blocks, numItemBlocks=settings.num_blocks,
         implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
         userCol="user_id", itemCol="item_id", ratingCol="rating",
         intermediateStorageLevel="MEMORY_AND_DISK", finalStorageLevel="MEMORY_AND_DISK",
@@ -123,20 +115,16 @@ def fold_in(rows: DataFrame, items: DataFrame, reg_param: float = REG_PARAM,
     """Factors for users outside a fixed model: for each user, x solves
     (Y'Y + reg n I) x = Y'r over the rows whose item has factors, n their count.
 
-    Y'Y, Y'r and n are summed per (user, entry) with map-side combining, so a user
-    with many ratings never gathers them in one task; only the rank^2 + rank + 1
-    sums per user meet in the small batched solve.
+    Y'Y, Y'r and n are summed as columns with map-side combining, so a user with many
+    ratings never gathers them in one task and has one row of sums for the small
+    batched solve.
     """
-    y = F.col("item_features")
-    r = F.col("rating").cast("double")
-    gram = F.flatten(F.transform(y, lambda a: F.transform(y, lambda b: a.cast("double") * b.cast("double"))))
-    rhs = F.transform(y, lambda a: a.cast("double") * r)
-    entries = F.concat(gram, rhs, F.array(F.lit(1.0).cast("double")))
-    joined = rows.join(items, "item_id")
-    sums = (joined.select("user_id", F.posexplode(entries).alias("pos", "v"))
-            .groupBy("user_id", "pos").agg(F.sum("v").alias("v")))
-    packed = sums.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("e"))
-    values = F.transform("e", lambda s: s["v"])
-    solve = _normal_equation_solve(reg_param, rank)
-    return packed.select("user_id", F.element_at(values, rank * rank + rank + 1).cast("bigint").alias("n_used"),
-                         solve(values).alias("features"))
+    y = [F.element_at("item_features", i + 1).cast("double") for i in range(rank)]
+    # Y'Y is symmetric: only its upper half is summed.
+    upper = [(i, j) for i in range(rank) for j in range(i, rank)]
+    sums = rows.join(items, "item_id").groupBy("user_id").agg(
+        *[F.sum(y[i] * y[j]).alias(f"g{i}_{j}") for i, j in upper],
+        *[F.sum(y[i] * F.col("rating")).alias(f"r{i}") for i in range(rank)], F.count("*").alias("n_used"))
+    gram = [f"g{min(i, j)}_{max(i, j)}" for i in range(rank) for j in range(rank)]
+    entries = F.array(*gram, *[f"r{i}" for i in range(rank)], F.col("n_used").cast("double"))
+    return sums.select("user_id", "n_used", _normal_equation_solve(reg_param, rank)(entries).alias("features"))

@@ -143,11 +143,14 @@ def evaluate_test_split(hist: DataFrame, ranks=TUNE_RANKS) -> DataFrame:
 def validation_predictions(hist: DataFrame, settings: mf.AlsSettings = mf.AlsSettings()) -> DataFrame:
     """Predictions next to the validation ratings they try to match."""
     ensure_checkpoint_dir(hist.sparkSession)
-    train, _, validation = split_frames(hist)
-    model = mf.fit(train, settings)
-    scored = mf.predict(validation, model)
-    err = (F.col("rating") - F.col("prediction")) * (F.col("rating") - F.col("prediction"))
-    return scored.select("user_id", "item_id", "rating", "prediction", err.alias("squared_error"))
+    split = split_ratings(hist).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, _, validation = split_frames(hist, split)
+        scored = mf.predict(validation, mf.fit(train, settings))
+        err = (F.col("rating") - F.col("prediction")) * (F.col("rating") - F.col("prediction"))
+        return scored.select("user_id", "item_id", "rating", "prediction", err.alias("squared_error")).checkpoint()
+    finally:
+        split.unpersist()
 
 
 def fit_history_model(hist: DataFrame, settings: mf.AlsSettings = mf.AlsSettings()):

@@ -194,4 +194,54 @@ def test_validation_predictions_and_test_score_are_consistent(hist):
     assert best == [min(finite, key=lambda m: (m.mse, m.rank)).rank]
     scored = plans_model.evaluate_test_split(hist).first()
     _, test, _ = plans_model.split_frames(hist)
-    assert scored.rank == best[0] and np.isfinite(scored.mse) and 0 < scored.n_scored <= test.count()
+    assert scored.rank == best[0]
+    train, _, _ = plans_model.split_frames(hist)
+    model = mf.fit(train, mf.AlsSettings(rank=best[0]))
+    users = _factors(mf.user_factors(model), "user_id", "user_features")
+    items = _factors(mf.item_factors(model), "item_id", "item_features")
+    errors = [(r.rating - users[r.user_id] @ items[r.item_id]) ** 2 for r in test.collect()
+              if r.user_id in users and r.item_id in items]
+    assert scored.n_scored == len(errors)
+    assert scored.mse == pytest.approx(np.mean(errors), rel=1e-3)
+
+
+def test_fitting_does_not_depend_on_the_cluster():
+    assert mf.AlsSettings().num_blocks == mf.NUM_BLOCKS
+
+
+def test_grid_has_every_setting_and_one_best(hist):
+    rows = plans_model.tune_rank_and_reg(hist, ranks=(2, 4), regs=(0.05, 0.1)).collect()
+    assert {(r["rank"], r.reg_param) for r in rows} == {(2, 0.05), (2, 0.1), (4, 0.05), (4, 0.1)}
+    assert [r.mse for r in rows if r.is_best] == [min(r.mse for r in rows)]
+
+
+def test_new_users_are_folded_in_by_least_squares(spark, hist, fitted):
+    items = _factors(mf.item_factors(fitted), "item_id", "item_features")
+    known = sorted(items)[:12]
+    rated = [(10**6, i, 1.0 + k % 5) for k, i in enumerate(known)] + [(10**6, 10**9, 5.0)]
+    new = spark.createDataFrame(rated, "user_id bigint, item_id bigint, rating double")
+    got = plans_model.fold_in_new_users(hist, new).first()
+    y = np.stack([items[i] for i in known])
+    r = np.array([v for _, i, v in rated if i in items])
+    x = np.linalg.solve(y.T @ y + mf.REG_PARAM * len(known) * np.eye(mf.RANK), y.T @ r)
+    assert got.n_used == len(known)
+    assert np.allclose(got.features, x, atol=1e-3)
+
+
+def test_every_user_gets_the_best_unseen_movies(spark, sf0001, hist, fitted):
+    movies = spark.read.parquet(f"{sf0001}/movies.parquet")
+    got = {}
+    for r in recommend.recommend_all_users(hist, movies).collect():
+        got.setdefault(r.user_id, []).append((r.position, r.item_id, r.prediction))
+    users = _factors(mf.user_factors(fitted), "user_id", "user_features")
+    items = _factors(mf.item_factors(fitted), "item_id", "item_features")
+    support = {r.item_id: r["count"] for r in hist.groupBy("item_id").count().collect()}
+    eligible = [r.item_id for r in movies.collect() if support.get(r.item_id, 0) >= recommend.MIN_RATINGS]
+    seen = {}
+    for r in hist.select("user_id", "item_id").distinct().collect():
+        seen.setdefault(r.user_id, set()).add(r.item_id)
+    for user in sorted(users)[:100]:
+        best = sorted((-float(users[user] @ items[i]) for i in eligible if i not in seen[user]))[:recommend.TOP_K]
+        mine = sorted(got.get(user, []))
+        assert not {i for _, i, _ in mine} & seen[user]
+        assert np.allclose([-p for _, _, p in mine], best, atol=1e-3)
