@@ -19,7 +19,9 @@ from reelwise.operators import factorization as mf
 from reelwise.operators.scoring import top_k_dot
 from reelwise.plans.model import fit_history_model
 from reelwise.plans.ratings import eligible_items
-from reelwise.sources.keyed import create_keyed_table, replace_rows, table_rows
+from reelwise.sources.keyed import create_keyed_table, replace_rows, store_batch, table_rows
+from reelwise.sources.sinks import stored_buckets
+from reelwise.streaming.ratings_stream import FILES_PER_BATCH
 
 NEW_RATINGS_SCHEMA = StructType([
     StructField("user_id", LongType()), StructField("item_id", LongType()),
@@ -36,15 +38,19 @@ USER_BUCKETS = 16
 def eligible_factors(spark: SparkSession, hist: DataFrame, movies: DataFrame, path: str,
                      min_ratings: int = 25, settings: mf.AlsSettings = mf.AlsSettings()) -> DataFrame:
     """Item factors of the eligible movies with their support, trained once and
-    stored at ``path``; later runs read the stored table."""
+    stored at ``path``; later runs read the stored table, and fail if they ask for others."""
+    fitted_with = f"min_ratings={min_ratings}, {settings}"
     try:
-        return spark.read.parquet(path)
+        stored = spark.read.parquet(path)
+        if (first := stored.first()) and first["fitted_with"] != fitted_with:
+            raise ValueError(f"{path} was fitted with {first['fitted_with']}, not with {fitted_with}")
+        return stored
     except AnalysisException:
         pass
     model = fit_history_model(hist, settings)
     eligible = eligible_items(hist, movies, min_ratings)
     factors = mf.item_factors(model).join(eligible, "item_id").select(
-        "item_id", "item_features", "n_ratings")
+        "item_id", "item_features", "n_ratings", F.lit(fitted_with).alias("fitted_with"))
     factors.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -56,16 +62,12 @@ def new_user_recommendations_stream(spark: SparkSession, source_dir: str, hist:
     targets = eligible_factors(spark, hist, movies, f"{out_dir}/eligible_factors", min_ratings, settings)
     store = f"{out_dir}/new_ratings"
     table = f"{out_dir}/recommendations"
-    create_keyed_table(spark, table, RECOMMENDATION_SCHEMA)
-    arriving = (spark.readStream.schema(NEW_RATINGS_SCHEMA).option("maxFilesPerTrigger", 1)
-                .parquet(source_dir).withWatermark("rated_at", "41 days").dropDuplicates())
+    create_keyed_table(spark, table, RECOMMENDATION_SCHEMA, USER_BUCKETS)
+    arriving = (spark.readStream.schema(NEW_RATINGS_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+                .parquet(source_dir))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-        users = batch.select("user_id").distinct()
-        rows = (spark.read.schema(NEW_RATINGS_SCHEMA).option("basePath", store)
-                .parquet(f"{store}/batch_id=*").join(users, "user_id", "left_semi")
-                .dropDuplicates(["user_id", "item_id", "rating", "rated_at"]))
+        rows = store_batch(batch, batch_id, store, ["user_id"], stored_buckets(spark, table)).dropDuplicates()
         factors = mf.fold_in(rows.select("user_id", "item_id", "rating"),
                              targets.select("item_id", "item_features"), settings.reg_param, settings.rank)
         best = top_k_dot(
@@ -76,7 +78,7 @@ def new_user_recommendations_stream(spark: SparkSession, source_dir: str, hist:
                             F.col("target_id").alias("item_id"), F.col("score").alias("prediction"))
                 .join(targets.select("item_id", "n_ratings"), "item_id")
                 .select(*RECOMMENDATION_SCHEMA.fieldNames()))
-        replace_rows(spark, table, recs, ["user_id"], USER_BUCKETS)
+        replace_rows(spark, table, recs, ["user_id"])
 
     return (arriving.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())

@@ -1,28 +1,25 @@
 """Streaming upkeep of the rating tables.
 
 Ratings land as Parquet files in a folder, oldest arrivals first, and are read with
-``readStream``. Exact repeats are dropped by a watermarked ``dropDuplicates``: a
-row arrives at most 40 days after it was rated, so with the watermark on
-``rated_at`` held 41 days back no valid row is ever late, and the de-duplication
-state only covers that window. Every query keeps its progress and state in its
+``readStream``. Exact repeats are dropped by a ``dropDuplicates`` whose watermark lies on
+the arrival time, so a rating counts however late it comes. Every query keeps its progress and state in its
 checkpoint folder, so a stopped query resumes where it left off, and each sink is
 idempotent per micro-batch, so a retried batch writes nothing twice.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from reelwise.functions.ratings import half_star, utc_day
 from reelwise.operators.cleaning import RATING_COLUMNS, with_reason
-from reelwise.sources.keyed import create_keyed_table, replace_rows, table_rows
+from reelwise.sources.keyed import create_keyed_table, replace_rows, store_batch, table_rows
+from reelwise.sources.sinks import stored_buckets
 
 RATINGS_SCHEMA = StructType([
     StructField("user_id", LongType()),
@@ -32,9 +29,11 @@ RATINGS_SCHEMA = StructType([
     StructField("received_at", TimestampType()),
 ])
 
-# Rows arrive at most 40 days after they were rated; one more day of margin.
-ARRIVAL_BOUND = "41 days"
-ARRIVAL_BOUND_MS = 41 * 86_400_000
+# Exact repeats share ``received_at`` and files land in its order, so a repeat is never
+# further behind than this. However late a rating is, it arrives with a new time.
+ARRIVAL_DISORDER = "2 days"
+# Files that one micro-batch may take.
+FILES_PER_BATCH = 1000
 # Hash buckets of a summary table. A micro-batch rewrites the buckets its changed
 # keys fall in, so size buckets to a few hundred MB on a large table.
 KEY_BUCKETS = 16
@@ -57,7 +56,7 @@ USER_ACTIVITY_SCHEMA = StructType([
 ])
 
 
-def arriving_ratings(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def arriving_ratings(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files matching ``source_dir`` (a folder, or a glob such as
     ``landing/*`` over arrival folders) as a stream, oldest files first and a
     bounded number of files per micro-batch."""
@@ -67,7 +66,7 @@ def arriving_ratings(spark: SparkSession, source_dir: str, files_per_batch: int
 
 def distinct_arrivals(stream: DataFrame) -> DataFrame:
     """Exact repeats once, across micro-batches and restarts."""
-    return stream.withWatermark("rated_at", ARRIVAL_BOUND).dropDuplicates(RATING_COLUMNS)
+    return stream.withWatermark("received_at", ARRIVAL_DISORDER).dropDuplicates(RATING_COLUMNS)
 
 
 def valid_arrivals(stream: DataFrame, movies: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def _run(query_df: DataFrame, sink, checkpoint_dir: str, output_mode: str = "app
 
 
 def ingest_ratings(spark: SparkSession, source_dir: str, movies: DataFrame, out_dir: str,
-                   checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
+                   checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Append distinct rows, each under its outcome: ``status`` 'valid' for the clean
     history, or the quarantine reason. Each micro-batch writes one folder,
     ``batch_id=<n>``, in overwrite mode, so a replayed batch replaces its earlier
@@ -115,105 +114,58 @@ def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
             .select(*RATING_COLUMNS, F.col("status").alias("reason")))
 
 
-def _keyed_sink(spark: SparkSession, path: str, keys: list[str], schema: StructType,
-                buckets: int = KEY_BUCKETS):
-    create_keyed_table(spark, path, schema)
+def _summary_stream(changed: DataFrame, table: str, key: str, schema: StructType, summarise, checkpoint_dir: str,
+                    buckets: int) -> StreamingQuery:
+    """Keep every valid row beside ``table`` and recompute the summary of the keys that a
+    micro-batch touches. Streaming state holds no users or items, and late rows count."""
+    spark = changed.sparkSession
+    create_keyed_table(spark, table, schema, buckets)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(spark, path, batch.select(*schema.fieldNames()), keys, buckets)
+        rows = store_batch(batch, batch_id, f"{table}-rows", [key], stored_buckets(spark, table))
+        replace_rows(spark, table, summarise(rows).select(*schema.fieldNames()), [key])
 
-    return sink
-
-
-def _item_stats_update():
-    def update(key, batches, state):
-        n, total = state.get if state.exists else (0, 0.0)
-        for pdf in batches:
-            n += len(pdf)
-            total += float(pdf["rating"].sum())
-        state.update((n, total))
-        yield pd.DataFrame({"item_id": [key[0]], "n_ratings": [n], "mean_rating": [total / n]})
-
-    return update
+    return _run(changed, sink, checkpoint_dir)
 
 
 def item_stats_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,
-                      checkpoint_dir: str, files_per_batch: int = 1,
+                      checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH,
                       buckets: int = KEY_BUCKETS) -> StreamingQuery:
-    """Per-item row count and mean, kept in streaming state and upserted into
-    ``table`` for the items each micro-batch changes."""
+    """Per-item row count and mean, kept as two numbers of streaming state and upserted
+    into ``table`` for the items each micro-batch changes."""
     valid = valid_arrivals(arriving_ratings(spark, source_dir, files_per_batch), movies)
-    stats = valid.select("item_id", "rating").groupBy("item_id").applyInPandasWithState(
-        _item_stats_update(), ITEM_STATS_SCHEMA, "n long, total double", "append",
-        GroupStateTimeout.NoTimeout)
-    return _run(stats, _keyed_sink(spark, table, ["item_id"], ITEM_STATS_SCHEMA, buckets), checkpoint_dir)
-
-
-def _daily_update(bound_ms: int):
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        n, total, users = state.get if state.exists else (0, 0.0, [])
-        seen = set(users)
-        for pdf in batches:
-            n += len(pdf)
-            total += float(pdf["rating"].sum())
-            seen.update(int(u) for u in pdf["user_id"])
-        state.update((n, total, sorted(seen)))
-        day = key[0]
-        day_end_ms = int(pd.Timestamp(day).tz_localize("UTC").value // 1_000_000) + 86_400_000
-        state.setTimeoutTimestamp(day_end_ms + bound_ms)
-        yield pd.DataFrame({"day": [day], "n_ratings": [n], "n_users": [len(seen)],
-                            "mean_rating": [total / n]})
-
-    return update
+    stats = valid.groupBy("item_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    create_keyed_table(spark, table, ITEM_STATS_SCHEMA, buckets)
+    return _run(stats, lambda batch, _: replace_rows(spark, table, batch, ["item_id"]), checkpoint_dir, "update")
 
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,
-                        checkpoint_dir: str, files_per_batch: int = 1,
+                        checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH,
                         buckets: int = KEY_BUCKETS) -> StreamingQuery:
-    """Per UTC day of rating: distinct valid rows, distinct users, mean rating.
-
-    A day's state (its counters and set of users) lives until the watermark passes
-    the day's end plus the arrival bound; until then late rows still update it.
-    """
+    """Per UTC day of rating: distinct valid rows, distinct users, mean rating."""
     valid = valid_arrivals(arriving_ratings(spark, source_dir, files_per_batch), movies)
-    keyed = valid.select(utc_day("rated_at").alias("day"), "user_id", "rating", "rated_at")
-    daily = keyed.groupBy("day").applyInPandasWithState(
-        _daily_update(ARRIVAL_BOUND_MS), DAILY_SCHEMA, "n long, total double, users array<bigint>", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return _run(daily, _keyed_sink(spark, table, ["day"], DAILY_SCHEMA, buckets), checkpoint_dir)
-
-
-def _activity_update():
-    def update(key, batches, state):
-        n, items, first, last = state.get if state.exists else (0, [], None, None)
-        seen = set(items)
-        for pdf in batches:
-            n += len(pdf)
-            seen.update(int(i) for i in pdf["item_id"])
-            lo, hi = pdf["rated_at"].min(), pdf["rated_at"].max()
-            first = lo if first is None or lo < first else first
-            last = hi if last is None or hi > last else last
-        state.update((n, sorted(seen), first, last))
-        yield pd.DataFrame({"user_id": [key[0]], "n_ratings": [n], "n_items": [len(seen)],
-                            "first_rated_at": [first], "last_rated_at": [last]})
-
-    return update
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day").agg(F.count("*").alias("n_ratings"), F.countDistinct("user_id").alias("n_users"),
+                                       F.avg("rating").alias("mean_rating"))
+
+    return _summary_stream(valid.select(utc_day("rated_at").alias("day"), "user_id", "rating"), table, "day",
+                           DAILY_SCHEMA, summarise, checkpoint_dir, buckets)
 
 
 def user_activity_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,
-                         checkpoint_dir: str, files_per_batch: int = 1,
+                         checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH,
                          buckets: int = KEY_BUCKETS) -> StreamingQuery:
-    """Per user: distinct valid rows, distinct items, first and last rating time.
-    A user's item set is bounded by the catalogue."""
+    """Per user: distinct valid rows, distinct items, first and last rating time."""
     valid = valid_arrivals(arriving_ratings(spark, source_dir, files_per_batch), movies)
-    activity = valid.select("user_id", "item_id", "rated_at").groupBy("user_id").applyInPandasWithState(
-        _activity_update(), USER_ACTIVITY_SCHEMA,
-        "n long, items array<bigint>, first timestamp, last timestamp", "append",
-        GroupStateTimeout.NoTimeout)
-    return _run(activity, _keyed_sink(spark, table, ["user_id"], USER_ACTIVITY_SCHEMA, buckets), checkpoint_dir)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(
+            F.count("*").alias("n_ratings"), F.countDistinct("item_id").alias("n_items"),
+            F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"))
+
+    return _summary_stream(valid.select("user_id", "item_id", "rated_at"), table, "user_id",
+                           USER_ACTIVITY_SCHEMA, summarise, checkpoint_dir, buckets)
 
 
 def read_table_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
