@@ -49,6 +49,14 @@ def item_rating_lists(hist: DataFrame) -> DataFrame:
     return runs.select("item_id", expanded.alias("ratings"))
 
 
+def item_rating_runs(hist: DataFrame) -> DataFrame:
+    """How often each item received each rating: its sorted rating list, run by run.
+
+    Unlike the list itself, an item's runs are bounded by the rating scale.
+    """
+    return hist.groupBy("item_id", "rating").agg(F.count("*").alias("n"))
+
+
 def global_mean_rating(hist: DataFrame) -> DataFrame:
     return hist.agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
 
@@ -222,6 +230,10 @@ def item_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return item_stats(_hist(spark, folder))
 
 
+def item_rating_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return item_rating_runs(_hist(spark, folder))
+
+
 def item_rating_lists_job(spark: SparkSession, folder: str) -> DataFrame:
     return item_rating_lists(_hist(spark, folder))
 
@@ -231,7 +243,8 @@ def global_mean_rating_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_activity_job(spark: SparkSession, folder: str) -> DataFrame:
-    return user_activity(_hist(spark, folder))
+    # One shuffle by user serves the de-duplication and both counts.
+    return user_activity(history(read_table(spark, folder, "ratings").repartition("user_id")))
 
 
 def monthly_rating_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,6 +317,11 @@ WITH {HISTORY_CTE}
 SELECT item_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM hist GROUP BY item_id
 """
 
+ITEM_RATING_RUNS_SQL = """
+SELECT item_id, rating, count(*) AS n FROM (SELECT DISTINCT * FROM ratings WHERE rating BETWEEN 0.5 AND 5.0)
+GROUP BY item_id, rating
+"""
+
 ITEM_RATING_LISTS_SQL = f"""
 WITH {HISTORY_CTE}
 SELECT item_id, list_sort(list(rating)) AS ratings FROM hist GROUP BY item_id

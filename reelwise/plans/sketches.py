@@ -1,4 +1,4 @@
-"""Approximate per-item figures from mergeable sketches: HyperLogLog++ distinct
+"""Approximate per-item figures from mergeable sketches: HyperLogLog distinct
 counts and Greenwald-Khanna quantiles. Each is a partial aggregate that combines
 map-side, so the hot item costs no more than any other."""
 
@@ -12,14 +12,15 @@ from reelwise.operators.cleaning import history
 from reelwise.sources.tables import read_table
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per item (relative standard deviation ``rsd``).
+def approx_distinct_raters(ratings: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct raters per item (a sketch of up to 2^``log_size`` registers,
+    which starts small, so rarely rated items cost little).
 
     Exact repeats and re-ratings cannot add a distinct user, so the sketch reads the
     valid rows directly and skips the de-duplication shuffle.
     """
     return (ratings.filter(in_range("rating")).groupBy("item_id")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("n_raters_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).alias("n_raters_estimate")))
 
 
 def approx_item_rating_quantiles(hist: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -44,9 +44,16 @@ SONG = "song"
 SONG_COLUMNS = {"song_id": "song_id", "song_score": "score_text", "genre": "genre",
                 "title": "title", "year": "year_text"}
 
+# Scores sum exactly in this type; the few that are too long for it sum as doubles.
 SCORE_SUM = "decimal(38,12)"
 
 
+def score_total():
+    exact = F.col("score_text").try_cast(SCORE_SUM)
+    rest = F.when(exact.isNull(), F.col("score_text").cast("double"))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(rest), F.lit(0.0))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``kind`` and, for songs, the unquoted text fields.
 
@@ -93,7 +100,7 @@ def genre_peak_years(lines: DataFrame, genre: str = "hip hop", pool: int = 1000,
                              F.desc("year_text")], pool - skip, position=None, skip=skip)
     chosen = ranked.filter((F.col("year_text") != "0") & (F.col("genre") == F.lit(genre)))
     totals = chosen.groupBy("year_text").agg(
-        F.sum(F.col("score_text").try_cast(SCORE_SUM)).cast("double").alias("total_score"))
+        score_total().alias("total_score"))
     return top_k(totals, [F.desc("total_score"), F.asc("year_text")], k, position=None)
 
 
@@ -106,7 +113,7 @@ def genre_year_scores(lines: DataFrame) -> DataFrame:
                           F.col("year_text").cast("int").alias("year"), "score_text")
     return (keyed.filter(F.col("genre") != "").groupBy("genre", "year").agg(
         F.count("*").alias("n_songs"),
-        F.sum(F.col("score_text").try_cast(SCORE_SUM)).cast("double").alias("total_score")))
+        score_total().alias("total_score")))
 
 
 def top_songs(lines: DataFrame, k: int = 100) -> DataFrame:

@@ -108,7 +108,7 @@ def clean_title_basics(basics: DataFrame) -> DataFrame:
         return F.when(whole_digits(name), F.col(name).try_cast("int"))
 
     return _titles(basics).select(
-        "title_id", "title_type", "primary_title", "original_title",
+        "title_id", *[null_marker(c).alias(c) for c in ("title_type", "primary_title", "original_title")],
         F.when(F.col("is_adult") == "1", True).when(F.col("is_adult") == "0", False)
          .alias("is_adult"),
         as_int("start_year").alias("start_year"),
@@ -168,7 +168,7 @@ def genre_title_stats(basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
         F.count("*").alias("n_titles"),
         F.count("num_votes").alias("n_rated"),
         F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
-        (F.sum(weighted).cast("double") / F.sum("num_votes")).alias("weighted_rating"),
+        F.try_divide(F.sum(weighted).cast("double"), F.sum("num_votes")).alias("weighted_rating"),
     )
 
 
@@ -202,7 +202,7 @@ def title_type_vote_stats(basics: DataFrame, title_ratings: DataFrame) -> DataFr
         F.count("*").alias("n_titles"),
         F.count("num_votes").alias("n_rated"),
         F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
-        (F.sum(weighted).cast("double") / F.sum("num_votes")).alias("weighted_rating"),
+        F.try_divide(F.sum(weighted).cast("double"), F.sum("num_votes")).alias("weighted_rating"),
     )
 
 

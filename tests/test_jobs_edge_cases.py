@@ -83,9 +83,9 @@ def test_upsert_is_idempotent(spark, tmp_path):
     updates = spark.createDataFrame([(1, 1, 5.0, t1), (3, 2, 2.0, t0), (2, 1, 1.0, t0)], schema)
     path = str(tmp_path / "current")
     hist_plans.create_current_table(base, path, buckets=4)
-    hist_plans.merge_latest(spark, path, updates, buckets=4)
+    hist_plans.merge_latest(spark, path, updates)
     first = sorted(tuple(r) for r in spark.read.parquet(path).select("user_id", "item_id", "rating").collect())
-    hist_plans.merge_latest(spark, path, updates, buckets=4)
+    hist_plans.merge_latest(spark, path, updates)
     second = sorted(tuple(r) for r in spark.read.parquet(path).select("user_id", "item_id", "rating").collect())
     assert first == second == [(1, 1, 5.0), (2, 1, 4.0), (3, 2, 2.0)]
 
@@ -131,12 +131,12 @@ def test_keyed_upsert_replaces_rows_and_replays_cleanly(spark, tmp_path):
 
     schema_df = spark.createDataFrame([(1, 2, 3.5)], "item_id bigint, n_ratings bigint, mean_rating double")
     path = str(tmp_path / "stats")
-    create_keyed_table(spark, path, schema_df.schema)
+    create_keyed_table(spark, path, schema_df.schema, buckets=4)
     replace_rows(spark, path, spark.createDataFrame([(1, 2, 3.5), (2, 1, 4.0)], schema_df.schema),
-                 ["item_id"], 4)
+                 ["item_id"])
     update = spark.createDataFrame([(1, 3, 3.0), (3, 1, 1.0)], schema_df.schema)
-    replace_rows(spark, path, update, ["item_id"], 4)
-    replace_rows(spark, path, update, ["item_id"], 4)
+    replace_rows(spark, path, update, ["item_id"])
+    replace_rows(spark, path, update, ["item_id"])
     rows = sorted(tuple(r) for r in table_rows(spark, path, schema_df.schema).collect())
     assert rows == [(1, 3, 3.0), (2, 1, 4.0), (3, 1, 1.0)]
 
@@ -175,7 +175,7 @@ def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
         return {os.path.dirname(f): os.path.basename(f) for f in glob.glob(f"{path}/bucket=*/*.parquet")}
 
     before = files()
-    hist_plans.merge_latest(spark, path, spark.createDataFrame([(7, 1, 5.0, t1)], schema), buckets=8)
+    hist_plans.merge_latest(spark, path, spark.createDataFrame([(7, 1, 5.0, t1)], schema))
     after = files()
     changed = {d for d in before if before[d] != after.get(d)}
     assert len(changed) == 1
@@ -213,3 +213,19 @@ def test_genre_year_scores_normalise_genre_case_and_blanks(spark):
     df = spark.createDataFrame(list(enumerate(values)), "line_no bigint, value string")
     got = sorted(tuple(r) for r in songs.genre_year_scores(df).collect())
     assert got == [("hip hop", 2001, 2, 3.5), ("hip-hop", 2001, 1, 3.0)]
+
+
+def test_title_markers_become_null_in_every_field_and_unvoted_genres_have_no_rating(spark):
+    fields = ["title_id", "title_type", "primary_title", "original_title", "is_adult", "start_year", "end_year",
+              "runtime_minutes", "genres"]
+    basics = spark.createDataFrame([("tt1", "\\N", "\\N", "\\N", "\\N", "\\N", "\\N", "\\N", "Drama")], ", ".join(f"{f} string" for f in fields))
+    assert tuple(titles.clean_title_basics(basics).first()) == ("tt1", *[None] * 7, ["Drama"])
+    votes = spark.createDataFrame([("tt1", 7.0, 0)], "title_id string, avg_rating double, num_votes int")
+    assert titles.genre_title_stats(basics, votes).first().weighted_rating is None
+
+
+def test_a_very_long_score_counts_in_its_total(spark):
+    fields = [""] * len(songs.SONG_FIELDS)
+    fields[23], fields[29], fields[34] = "1" + "0" * 27, "pop", "2001"
+    lines = spark.createDataFrame([(1, ",".join(fields))], "line_no long, value string")
+    assert songs.genre_year_scores(lines).first().total_score == 1e27
