@@ -31,10 +31,10 @@ LAYOUTS = [
      "transform(conversations, (m, i) -> struct(i AS turn, "
      "CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END AS role, m.value AS text))"),
     (["conv_id", "prompt", "response"],
-     "array(struct(0 AS turn, 'user' AS role, prompt AS text), struct(1, 'assistant', response))"),
+     "array(struct(0 AS turn, 'user' AS role, prompt AS text), struct(1 AS turn, 'assistant' AS role, response AS text))"),
     (["conv_id", "input", "instruction", "output"],
      "array(struct(0 AS turn, 'user' AS role, concat_ws('\\n', instruction, nullif(input, '')) AS text), "
-     "struct(1, 'assistant', output))"),
+     "struct(1 AS turn, 'assistant' AS role, output AS text))"),
 ]
 
 

@@ -169,7 +169,7 @@ def group_links(ids: np.ndarray, blocks: np.ndarray, earlier: list, sets: list[n
     rows, sizes = len(ids), np.array([len(s) for s in sets], np.float32)
     common = common_counts(np.repeat(np.arange(rows), sizes.astype(int)), np.concatenate(sets), rows)
     linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
-    np.fill_diagonal(linked, False)
+    linked &= ids[:, None] != ids
     if blocks.min() != blocks.max():  # pairs within a block belong to that block's own task
         linked &= blocks[:, None] != blocks
     nearest = ids.copy()
@@ -205,11 +205,12 @@ def verified_links(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                     if len(group) > 1:
                         yield answer(group)
                     group = []
-                group.append(row)
+                if not group or (row[2], row[5]) != (group[-1][2], group[-1][5]):  # else a repeated row
+                    group.append(row)
         if len(group) > 1:
             yield answer(group)
 
-    return (rows.repartition("key", "part").sortWithinPartitions("key", "part")
+    return (rows.repartition("key", "part").sortWithinPartitions("key", "part", "doc_id")
             .mapInArrow(verify, "doc_id long, nearest long, links long"))
 
 
