@@ -69,10 +69,15 @@ def text_encoder(tokenizer_json: str, remembered: int = 800_000) -> tuple[Callab
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
     lower = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
     packed_ids = [i.to_bytes(width, "little") for i in range(tokenizer.get_vocab_size())]
+    # Byte-level models write bytes that don't print as letters from U+0100 on, in order.
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    byte_letters = {b: 256 + i for i, b in enumerate(hidden)}
     known: dict[str, bytes] = {}
 
     def of_word(word: str) -> bytes:
-        """A word of plain letters needs no normalising or splitting, only the model."""
+        """A word of lower-case Latin letters needs no normalising or splitting, only the model."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(byte_letters)
         return b"".join([packed_ids[token.id] for token in tokenizer.model.tokenize(word)])
 
     def of_any(parts: list[str]) -> list[bytes]:
@@ -82,8 +87,8 @@ def text_encoder(tokenizer_json: str, remembered: int = 800_000) -> tuple[Callab
         return [packed[i:j] for i, j in zip([0, *ends], ends)]
 
     # That holds for tokenizers that cut words from the points and commas behind them.
-    cuts_words = of_any(["plain,", "words..", "plain", ",", "words", ".."])
-    cuts_words = cuts_words[0] == of_word("plain") + cuts_words[3] and cuts_words[1] == of_word("words") + cuts_words[5]
+    plain, comma, accented, points = of_any(["plain,", ",", "\u00c9t\u00e0..", ".."])
+    cuts_words = plain == of_word("plain") + comma and accented == of_word("\u00e9t\u00e0") + points
 
     def stretches(text: str) -> list[str]:
         # Special tokens, which start with "<|", are told apart by case.
@@ -99,8 +104,9 @@ def text_encoder(tokenizer_json: str, remembered: int = 800_000) -> tuple[Callab
         words, other = [], set()
         for part in new:
             word = part.rstrip(".,")
-            if cuts_words and word.isascii() and word.isalpha() and word.islower():
-                tail = part[len(word):]
+            tail = part[len(word):]
+            word = word.lower()
+            if cuts_words and word.isalpha() and (word.isascii() or max(word) < "\u0250"):
                 words.append((part, word, tail))
                 part = tail
             if part not in known:
