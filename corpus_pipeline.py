@@ -4,6 +4,9 @@ Each stage takes (spark, docs, folder) and returns the documents that it keeps,
 columns of ``documents``; the last returns where each document lies in the sequences.
 ``run`` writes every stage's result as Parquet to the session's shared folder and goes on
 from the written table, so a lost executor costs at most the stage at hand.
+
+Defined cases: a null, empty or letterless text goes in the language stage. Rows that share
+an id, or have none, are judged each by its own text. Further columns are carried along.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.decontaminate import contaminated_documents
+from reelwise.llm.decontaminate import contaminated_documents, small
 from reelwise.llm.language import UNKNOWN, predict_languages
 from reelwise.llm.near_duplicates import near_duplicate_classes
 from reelwise.llm.packing import pack_documents
@@ -20,28 +23,49 @@ from reelwise.session import new_output_dir
 from reelwise.sources.tables import read_table
 
 
+def as_documents(docs: DataFrame) -> DataFrame:
+    """Put whole rows into one column, ``document``, so that no further column can clash with a stage's own."""
+    return docs.select("doc_id", "text", "lang", F.struct(*docs.columns).alias("document"))
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``document``, its ``key``, and ``shared``, true where other rows have the same id.
+
+    The key is the document's id. A shared or missing id cannot tell texts apart, so there
+    it is a hash of id and text.
+    """
+    ids = docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("id"), F.lit(True).alias("shared"))
+    own = F.when(F.col("shared").isNull(), F.col("doc_id"))
+    return (as_documents(docs).join(small(ids), F.col("doc_id").eqNullSafe(F.col("id")), "left")
+            .select("document", "shared", F.coalesce(own, F.xxhash64("doc_id", "text")).alias("key")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that score as toxic; all labels may teach the model."""
-    scored = score_toxicity(docs, read_table(spark, folder, "labels"), docs.columns)
-    return scored.filter("predicted = 0").select(docs.columns)
+    scored = score_toxicity(as_documents(docs), read_table(spark, folder, "labels"), ["document"])
+    return scored.filter("predicted = 0").select("document.*")
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents in which no language can be told: those without a letter."""
-    predicted = predict_languages(docs, docs, docs.columns)
-    return predicted.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    predicted = predict_languages(as_documents(docs), docs, ["document"])
+    return predicted.filter(F.col("lang_pred") != UNKNOWN).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    copies = near_duplicate_classes(docs).filter("class_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate class, that with the smallest key, and one of equal rows."""
+    keyed = with_keys(docs)
+    classes = near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "document.text"))
+    copies = classes.filter("class_id <> doc_id").select(F.col("doc_id").alias("key"))
+    kept = keyed.join(copies, "key", "left_anti")
+    return kept.filter("shared IS NULL").unionByName(kept.filter("shared").dropDuplicates(["key"])).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
-    found = contaminated_documents(docs, read_table(spark, folder, "benchmark")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(docs)
+    found = contaminated_documents(keyed.select(F.col("key").alias("doc_id"), "document.text"), read_table(spark, folder, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
