@@ -105,14 +105,20 @@ def pooled_probabilities(weights: dict, data: np.ndarray, bounds: np.ndarray) ->
 def training_sample(documents: DataFrame, per_language: int, span: int = 2000) -> DataFrame:
     """At most ``per_language`` stretches of ``span`` characters for each language.
 
-    Rows are picked by a hash of their text, and the stretch by another, so the sample
-    covers all parts of texts and does not depend on the layout of the table.
+    Texts are picked by their hash, and the stretch by another, so the sample covers all
+    parts of texts and does not depend on the layout of the table. Equal texts count once.
+    A language's number of texts tells below which hash enough of them lie, so only a few
+    times ``per_language`` texts are ranked, however large the table.
     """
     text = F.col("text")
+    known = documents.filter(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))  # a row per language
+    low = F.col("hash") / 2.0 ** 64 + 0.5 <= 4.0 * per_language / F.col("texts")
     start = F.pmod(F.xxhash64(text, F.lit("stretch")), F.greatest(F.length(text) - span, F.lit(1))) + 1
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    return (documents.filter(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-            .select("lang", text.substr(start.cast("int"), F.lit(span)).alias("text"))
+    ranked = Window.partitionBy("lang").orderBy("hash")
+    return (known.join(F.broadcast(sizes), "lang").filter(low)
+            .select("lang", "hash", text.substr(start.cast("int"), F.lit(span)).alias("text"))
+            .groupBy("lang", "hash").agg(F.min("text").alias("text"))
             .withColumn("rank", F.row_number().over(ranked))
             .filter(F.col("rank") <= per_language).select("lang", "text"))
 

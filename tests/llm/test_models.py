@@ -48,6 +48,12 @@ def test_language_of_texts_without_letters_is_unknown(spark, texts):
     assert language.predict_languages(rows, known.filter("false"), ["doc_id"]).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_language_sample_is_full_and_holds_equal_texts_once(spark):
+    rows = [(f"text {i}", "x") for i in range(3000)] + [("same text", "x")] * 2000 + [("few", "y"), (None, "y"), ("12", "y")]
+    sample = language.training_sample(spark.createDataFrame(rows, "text string, lang string"), 50).collect()
+    assert sorted(r.lang for r in sample) == ["x"] * 50 + ["y"] and len(set(sample)) == 51
+
+
 def test_toxic_words_are_found_anywhere_in_a_text(spark, texts):
     rng = np.random.default_rng(2)
     filler = ["".join(rng.choice(list("abcdefg"), 5)) for _ in range(300)]
