@@ -3,8 +3,9 @@
 Each sentence of a text is normalised and looked up among known licence sentences. What
 remains is the text's sequence of sentence identifiers, in which ordered rules find
 licences. A rule matches when its identifiers follow one another with no other licence
-sentence between them. Texts are read twice, with line ends as sentence ends and as
-blanks, since notices stand on lines of their own or run over several.
+sentence between them. Texts are read in three ways, since notices stand on lines of
+their own, run over several, or lie in texts with a blank line after each line: ``READINGS``
+says where a sentence ends in each.
 
 Defined cases: a text that is null, empty or without licence sentences has an empty
 result. A notice that stands twice names its licence once. Rows under one document id
@@ -55,6 +56,12 @@ RULES = [
     ("CC-BY-4.0", ["cc-by4-name"]),
 ]
 
+STOP = r"(?<=[.;:!?])\s+"
+# A wrapped notice may follow a title or a copyright line that no blank line closes.
+OPENING = r"\n(?=[^\w\n]{0,20}(?:Permission |Redistribution and use |Licensed under |This (?:program|library|software|file|work) is ))"
+# Sentences end at full stops and also at line ends, at blank lines (of comments too), or at neither.
+READINGS = [rf"{STOP}|\n", rf"{STOP}|\n[^\p{{L}}\p{{N}}]*\n|{OPENING}", f"{STOP}|{OPENING}"]
+
 
 def normalised(sentence: Column) -> Column:
     """Lower case, with every run of other characters than letters and digits as one blank."""
@@ -70,7 +77,7 @@ def sentence_ids(spark: SparkSession) -> DataFrame:
 def recognise_licenses(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``licenses`` and ``license_sentences`` (their identifiers) of every document."""
     text = F.coalesce("text", F.lit(""))
-    readings = F.array(F.split(text, r"(?<=[.;:!?])\s+|\n"), F.split(text, r"(?<=[.;:!?])\s+"))
+    readings = F.array(*[F.split(text, ends) for ends in READINGS])
     sentences = (documents.select("doc_id", F.posexplode(readings).alias("reading", "parts"))
                  .select("doc_id", "reading", F.posexplode("parts").alias("place", "part"))
                  .filter(F.length("part") >= min(len(t) for texts in SENTENCES.values() for t in texts) // 2)

@@ -124,6 +124,45 @@ def test_licences_follow_ordered_rules(texts):
     assert [(r.doc_id, r.licenses) for r in rows] == [(1, ["MIT"]), (2, []), (3, ["MIT"]), (4, []), (5, []), *[(6, ["CC-BY-NC-4.0", "MIT"])] * 2]
 
 
+MIT = """MIT License
+
+Copyright (c) 2024 Some Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+GPL = """Copyright (C) 2024 Some Author
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+
+
+def test_wrapped_notices_under_a_copyright_line(texts):
+    forms = [lambda t: t, lambda t: t.replace("\n", "\r\n"), lambda t: t.replace("Author\n\n", "Author\n"),
+             lambda t: "".join(f"# {line}".rstrip() + "\n" for line in t.splitlines()), lambda t: t[t.index("\n\n") + 2:].replace("\n", "\n\n")]
+    docs = [(i, form(notice)) for i, (notice, form) in enumerate((n, f) for n in (MIT, GPL) for f in forms)]
+    rows = licenses.recognise_licenses(texts(docs)).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [["MIT"]] * 5 + [["GPL-3.0-or-later"]] * 5
+
+
 def test_empty_tables(spark, texts):
     none = texts([(1, "a")]).filter("false")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
