@@ -163,6 +163,54 @@ def test_wrapped_notices_under_a_copyright_line(texts):
     assert [r.licenses for r in rows] == [["MIT"]] * 5 + [["GPL-3.0-or-later"]] * 5
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED.
+"""
+ENDORSE = """3. Neither the name of Some Company Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+"""
+GNU = """Some Tool is free software; you can redistribute it and/or
+modify it under the terms of the GNU {} General Public
+License as published by the Free Software Foundation; either
+version {} of the License, or (at your option) any later version.
+"""
+
+
+NOTICES = [
+    (BSD.format(""), "BSD-2-Clause"), (BSD.format(ENDORSE), "BSD-3-Clause"),
+    (GNU.format("Lesser", "2.1"), "LGPL-2.1-or-later"), (GNU.format("Affero", "3"), "AGPL-3.0-or-later"),
+    (GNU.format("", "2"), "GPL-2.0-or-later"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+     "copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed */", "MPL-2.0"),
+    ("To the extent possible under law, Some Author has waived all copyright\nand related or neighboring rights to Some Work.", "CC0-1.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details", "MIT"),
+    ("// SPDX-License-Identifier: GPL-2.0", "GPL-2.0-only"), ("# SPDX-License-Identifier: GPL-2.0+", "GPL-2.0-or-later"),
+    ("Released under the GPLv3+.", "GPL-3.0-or-later"), ("Distributed under the BSD 3-Clause License.", "BSD-3-Clause"),
+    ("Released under the licence of the house.", None),
+]
+
+
+def test_common_licences(texts):
+    rows = licenses.recognise_licenses(texts([(i, notice) for i, (notice, _) in enumerate(NOTICES)])).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [[licence] if licence else [] for _, licence in NOTICES]
+
+
 def test_empty_tables(spark, texts):
     none = texts([(1, "a")]).filter("false")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
