@@ -47,9 +47,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents in which no language can be told: those without a letter."""
-    predicted = predict_languages(as_documents(docs), docs, ["document"])
-    return predicted.filter(F.col("lang_pred") != UNKNOWN).select("document.*")
+    """Drop the documents in which no language can be told: those without a letter.
+
+    If no document has a language to learn from, all others stay.
+    """
+    known = docs.filter(F.col("lang") != UNKNOWN)
+    predicted = predict_languages(as_documents(docs), known, ["document"], unlearned=None)
+    return predicted.filter(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ labelled documents; all texts are scored whole, in the tasks that read them.
 
 Defined cases: a null text, an empty one and one without a letter get ``und`` with
 score 0. A tie goes to the language that sorts first. Without labelled documents every
-text is ``und``. Repeated rows are scored alike, and extra columns pass through ``keep``.
+text is ``und``, or what ``unlearned`` says if it has letters. Repeated rows are scored alike, and extra columns pass through ``keep``.
 """
 
 from __future__ import annotations
@@ -124,11 +124,12 @@ def training_sample(documents: DataFrame, per_language: int, span: int = 2000) -
 
 
 def predict_languages(documents: DataFrame, training: DataFrame, keep: list[str],
-                      per_language: int = 500, steps: int = 250) -> DataFrame:
+                      per_language: int = 500, steps: int = 250, unlearned: str | None = UNKNOWN) -> DataFrame:
     """``keep`` and the columns ``lang_pred`` and ``score`` for every row of ``documents``.
 
     ``training`` has columns ``text`` and ``lang``; at most ``per_language`` stretches of
     each language reach the driver. ``score`` is the mean probability of ``lang_pred``.
+    ``unlearned`` is the ``lang_pred`` of texts with letters if ``training`` has no labels.
     """
     sample = sorted(map(tuple, training_sample(training, per_language).collect()))
     languages = sorted({lang for lang, _ in sample})
@@ -145,8 +146,9 @@ def predict_languages(documents: DataFrame, training: DataFrame, keep: list[str]
                     pooled = pooled_probabilities(shared.value, data, bounds)
                     best[first:first + len(pooled)] = pooled.argmax(1)
                     score[first:first + len(pooled)] = pooled.max(1)
-            lettered = np.asarray(batch.column(1)) & (best >= 0)
-            names = pa.array([languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered, strict=True)], pa.string())
+            lettered = np.asarray(batch.column(1))
+            names = pa.array([(languages[b] if b >= 0 else unlearned) if ok else UNKNOWN
+                              for b, ok in zip(best, lettered, strict=True)], pa.string())
             score = pa.array(np.where(lettered, score.clip(0, 1), 0.0))
             yield pa.RecordBatch.from_arrays([*batch.columns[2:], names, score],
                                              [*batch.schema.names[2:], "lang_pred", "score"])

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -58,6 +59,13 @@ def test_each_stage_drops_what_it_rejects_and_nothing_else(spark, folder):
     assert dropped(corpus_pipeline.drop_contaminated) == [-1, 1020]
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_a_corpus_without_languages_loses_only_letterless_texts(spark, folder, label):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, folder)
+    assert sorted(r.doc_id for r in docs.exceptAll(kept).collect()) == [1000, 1001, 1002]
+
+
 def test_the_run_packs_what_all_stages_keep(spark, folder):
     packed = [r.doc_id for r in corpus_pipeline.run(spark, folder).collect()]
     assert not {1000, 1001, 1002, 1020} & set(packed)
