@@ -5,7 +5,8 @@ columns of ``documents``; the last returns where each document lies in the seque
 ``run`` writes every stage's result as Parquet to the session's shared folder and goes on
 from the written table, so a lost executor costs at most the stage at hand.
 
-Defined cases: a null, empty or letterless text goes in the language stage. Rows that share
+Defined cases: a null, empty or letterless text goes in the language stage, and so
+does one in none of the labelled languages. Rows that share
 an id, or have none, are judged each by its own text. Further columns are carried along.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.decontaminate import contaminated_documents, small
-from reelwise.llm.language import UNKNOWN, predict_languages
+from reelwise.llm.language import FOREIGN, UNKNOWN, predict_languages
 from reelwise.llm.near_duplicates import near_duplicate_classes
 from reelwise.llm.packing import pack_documents
 from reelwise.llm.toxicity import score_toxicity
@@ -47,12 +48,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents in which no language can be told: those without a letter.
+    """Drop the documents in which no language can be told: those without a letter, and
+    those that a network trained on the labelled ones finds to be in none of their languages.
 
     If no document has a language to learn from, all others stay.
     """
     known = docs.filter(F.col("lang") != UNKNOWN)
-    predicted = predict_languages(as_documents(docs), known, ["document"], unlearned=None)
+    predicted = predict_languages(as_documents(docs), known, ["document"], unlearned=None, foreign=FOREIGN)
     return predicted.filter(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select("document.*")
 
 

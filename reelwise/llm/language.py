@@ -2,7 +2,9 @@
 
 The network labels every byte of a text with a probability for each language, and the
 text gets the language with the highest mean. It is trained on a bounded sample of
-labelled documents; all texts are scored whole, in the tasks that read them.
+labelled documents; all texts are scored whole, in the tasks that read them. On request
+it also learns altered texts as a class of their own, and so tells texts that are in none
+of the languages.
 
 Defined cases: a null text, an empty one and one without a letter get ``und`` with
 score 0. A tie goes to the language that sorts first. Without labelled documents every
@@ -27,6 +29,13 @@ UNKNOWN = "und"
 PAD = 256
 WINDOW = 128  # bytes that the network reads at once; a text's windows cover it whole
 BATCH = 4096  # windows scored together
+# From this mean probability of the class of altered texts on, a text is in no learned language.
+# Of 8,000 labelled documents that the network had not seen, none came above 0.69; random letters
+# and sentences in Polish, Finnish, Russian and Chinese came above 0.93.
+FOREIGN = 0.9
+# First letter and number of letters of some alphabets.
+ALPHABETS = [(0x61, 26), (0xC0, 64), (0x3B1, 25), (0x430, 32), (0x5D0, 27), (0x627, 36), (0x905, 53), (0x3041, 86),
+             (0x4E00, 20_000), (0xAC00, 11_000)]
 
 
 def byte_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +85,24 @@ def train(texts: list[str], labels: list[int], languages: int, hidden: int = 8,
     return weights
 
 
+def altered_texts(texts: list[str], seed: int = 11) -> list[str]:
+    """The texts as no language has them: shuffled, with letters exchanged, or with random letters of some alphabet."""
+    rng = np.random.default_rng(seed)
+    altered = []
+    for i, text in enumerate(texts):
+        if i % 3 == 0:
+            new = "".join(rng.permutation(list(text)))
+        elif i % 3 == 1:
+            used = sorted({c for c in text.lower() if c.isalpha()})
+            new = text.lower().translate(dict(zip(map(ord, used), rng.permutation(used), strict=True)))
+        else:
+            first, size = ALPHABETS[rng.integers(len(ALPHABETS))]
+            new = "".join(chr(first + rng.integers(size)) if c.isalpha() else c for c in text)
+        if new != text.lower():
+            altered.append(new)
+    return altered
+
+
 def table_grad(symbols: np.ndarray, grad: np.ndarray) -> np.ndarray:
     """Sum the gradients of each symbol's rows; the padding row stays fixed."""
     hot = np.zeros((symbols.size, PAD + 1), np.float32)
@@ -124,29 +151,37 @@ def training_sample(documents: DataFrame, per_language: int, span: int = 2000) -
 
 
 def predict_languages(documents: DataFrame, training: DataFrame, keep: list[str],
-                      per_language: int = 500, steps: int = 250, unlearned: str | None = UNKNOWN) -> DataFrame:
+                      per_language: int = 500, steps: int = 250, unlearned: str | None = UNKNOWN,
+                      foreign: float | None = None) -> DataFrame:
     """``keep`` and the columns ``lang_pred`` and ``score`` for every row of ``documents``.
 
     ``training`` has columns ``text`` and ``lang``; at most ``per_language`` stretches of
     each language reach the driver. ``score`` is the mean probability of ``lang_pred``.
     ``unlearned`` is the ``lang_pred`` of texts with letters if ``training`` has no labels.
+    With ``foreign``, texts that belong to no learned language with that probability are
+    ``und`` too, with score 0.
     """
     sample = sorted(map(tuple, training_sample(training, per_language).collect()))
     languages = sorted({lang for lang, _ in sample})
-    weights = train([t for _, t in sample], [languages.index(l) for l, _ in sample], len(languages), steps=steps) \
+    texts, labels = [t for _, t in sample], [languages.index(l) for l, _ in sample]
+    altered = altered_texts(texts[::-(-len(texts) // per_language)]) if foreign is not None and languages else []
+    weights = train(texts + altered, labels + [len(languages)] * len(altered), len(languages) + (foreign is not None), steps=steps) \
         if languages else None
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.num_rows
-            best, score = np.full(rows, -1), np.zeros(rows)
+            best, score, rejected = np.full(rows, -1), np.zeros(rows), np.zeros(rows, bool)
             if shared.value is not None:
                 for first, data, bounds in text_slices(batch.column(0)):
                     pooled = pooled_probabilities(shared.value, data, bounds)
+                    if foreign is not None:
+                        rejected[first:first + len(pooled)] = pooled[:, -1] >= foreign
+                        pooled = pooled[:, :-1]
                     best[first:first + len(pooled)] = pooled.argmax(1)
                     score[first:first + len(pooled)] = pooled.max(1)
-            lettered = np.asarray(batch.column(1))
+            lettered = np.asarray(batch.column(1)) & ~rejected
             names = pa.array([(languages[b] if b >= 0 else unlearned) if ok else UNKNOWN
                               for b, ok in zip(best, lettered, strict=True)], pa.string())
             score = pa.array(np.where(lettered, score.clip(0, 1), 0.0))

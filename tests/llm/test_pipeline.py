@@ -66,6 +66,17 @@ def test_a_corpus_without_languages_loses_only_letterless_texts(spark, folder, l
     assert sorted(r.doc_id for r in docs.exceptAll(kept).collect()) == [1000, 1001, 1002]
 
 
+def test_foreign_and_garbled_texts_go_and_clean_documents_stay(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(3)
+    odd = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+           "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+           "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(400))]  # garbled on purpose
+    given = docs.unionByName(spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(odd)], docs.schema))
+    kept = corpus_pipeline.drop_unknown_languages(spark, given, sf001)
+    assert sorted(r.doc_id for r in given.exceptAll(kept).collect()) == [-3, -2, -1]
+
+
 def test_the_run_packs_what_all_stages_keep(spark, folder):
     packed = [r.doc_id for r in corpus_pipeline.run(spark, folder).collect()]
     assert not {1000, 1001, 1002, 1020} & set(packed)
