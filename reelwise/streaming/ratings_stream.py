@@ -1,14 +1,15 @@
 """Streaming upkeep of the rating tables.
 
-Ratings land as Parquet files in a folder, oldest arrivals first, and are read with
-``readStream``. Exact repeats are dropped by a ``dropDuplicates`` whose watermark lies on
-the arrival time, so a rating counts however late it comes. Every query keeps its progress and state in its
-checkpoint folder, so a stopped query resumes where it left off, and each sink is
-idempotent per micro-batch, so a retried batch writes nothing twice.
+Ratings land as Parquet files in a folder, in any order, and are read with ``readStream``.
+Exact repeats are found among the stored rows and not by a watermark, so a rating counts
+however late it comes and whichever micro-batch takes its file. Every query keeps its
+progress in its checkpoint folder, so a stopped query resumes where it left off, and each
+sink is idempotent per micro-batch, so a retried batch writes nothing twice.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,9 +30,6 @@ RATINGS_SCHEMA = StructType([
     StructField("received_at", TimestampType()),
 ])
 
-# Exact repeats share ``received_at`` and files land in its order, so a repeat is never
-# further behind than this. However late a rating is, it arrives with a new time.
-ARRIVAL_DISORDER = "2 days"
 # Files that one micro-batch may take.
 FILES_PER_BATCH = 1000
 # Hash buckets of a summary table. A micro-batch rewrites the buckets its changed
@@ -64,21 +62,16 @@ def arriving_ratings(spark: SparkSession, source_dir: str, files_per_batch: int
             .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
 
-def distinct_arrivals(stream: DataFrame) -> DataFrame:
-    """Exact repeats once, across micro-batches and restarts."""
-    return stream.withWatermark("received_at", ARRIVAL_DISORDER).dropDuplicates(RATING_COLUMNS)
-
-
 def valid_arrivals(stream: DataFrame, movies: DataFrame) -> DataFrame:
-    """Distinct half-star ratings of catalogue movies (a stream-static semi join)."""
-    return (distinct_arrivals(stream).filter(half_star("rating"))
-            .join(movies.select("item_id"), "item_id", "left_semi"))
+    """Half-star ratings of catalogue movies (a stream-static semi join), repeats included."""
+    return (stream.filter(half_star("rating")).join(movies.select("item_id"), "item_id", "left_semi")
+            .select(*RATING_COLUMNS))
 
 
-def _run(query_df: DataFrame, sink, checkpoint_dir: str, output_mode: str = "append") -> StreamingQuery:
+def _run(query_df: DataFrame, sink, checkpoint_dir: str) -> StreamingQuery:
     """Process everything that has arrived, then stop; progress stays in
     ``checkpoint_dir`` for the next run."""
-    return (query_df.writeStream.outputMode(output_mode).foreachBatch(sink)
+    return (query_df.writeStream.foreachBatch(sink)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
@@ -88,17 +81,30 @@ def ingest_ratings(spark: SparkSession, source_dir: str, movies: DataFrame, out_
     history, or the quarantine reason. Each micro-batch writes one folder,
     ``batch_id=<n>``, in overwrite mode, so a replayed batch replaces its earlier
     output and nothing is written twice."""
-    classified = with_reason(distinct_arrivals(arriving_ratings(spark, source_dir, files_per_batch)),
-                             movies)
+    classified = with_reason(arriving_ratings(spark, source_dir, files_per_batch), movies)
     status = F.coalesce(F.col("reason"), F.lit(VALID)).alias("status")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*RATING_COLUMNS, status).write.mode("overwrite").partitionBy("status")
-         .parquet(f"{out_dir}/ratings_by_status/batch_id={batch_id}"))
+        rows = batch.select(*RATING_COLUMNS, status).dropDuplicates(RATING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new = _not_stored(rows, _ingested(spark, out_dir).filter(F.col("batch_id") < batch_id)) if batch_id else rows
+            new.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/ratings_by_status/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
     return _run(classified, sink, checkpoint_dir)
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` without a repeat among ``stored``. Repeats share ``received_at``, so only
+    stored rows from the time range of ``rows`` are read."""
+    ends = rows.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
+    near = stored.filter(F.col("received_at").between(first, last) | F.col("received_at").isNull())
+    near = near.select(*[F.col(c).alias(f"stored_{c}") for c in RATING_COLUMNS])
+    return rows.join(near, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in RATING_COLUMNS], "left_anti")
+
+
 def _ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return (spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{out_dir}/ratings_by_status")
             .parquet(f"{out_dir}/ratings_by_status/batch_id=*"))
@@ -122,7 +128,7 @@ def _summary_stream(changed: DataFrame, table: str, key: str, schema: StructType
     create_keyed_table(spark, table, schema, buckets)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = store_batch(batch, batch_id, f"{table}-rows", [key], stored_buckets(spark, table))
+        rows = store_batch(batch, batch_id, f"{table}-rows", [key], stored_buckets(spark, table)).dropDuplicates()
         replace_rows(spark, table, summarise(rows).select(*schema.fieldNames()), [key])
 
     return _run(changed, sink, checkpoint_dir)
@@ -131,12 +137,13 @@ def _summary_stream(changed: DataFrame, table: str, key: str, schema: StructType
 def item_stats_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,
                       checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH,
                       buckets: int = KEY_BUCKETS) -> StreamingQuery:
-    """Per-item row count and mean, kept as two numbers of streaming state and upserted
-    into ``table`` for the items each micro-batch changes."""
+    """Per item: distinct valid rows and mean rating."""
     valid = valid_arrivals(arriving_ratings(spark, source_dir, files_per_batch), movies)
-    stats = valid.groupBy("item_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
-    create_keyed_table(spark, table, ITEM_STATS_SCHEMA, buckets)
-    return _run(stats, lambda batch, _: replace_rows(spark, table, batch, ["item_id"]), checkpoint_dir, "update")
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("item_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+
+    return _summary_stream(valid, table, "item_id", ITEM_STATS_SCHEMA, summarise, checkpoint_dir, buckets)
 
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,
@@ -149,7 +156,7 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, movies: DataFrame,
         return rows.groupBy("day").agg(F.count("*").alias("n_ratings"), F.countDistinct("user_id").alias("n_users"),
                                        F.avg("rating").alias("mean_rating"))
 
-    return _summary_stream(valid.select(utc_day("rated_at").alias("day"), "user_id", "rating"), table, "day",
+    return _summary_stream(valid.withColumn("day", utc_day("rated_at")), table, "day",
                            DAILY_SCHEMA, summarise, checkpoint_dir, buckets)
 
 
@@ -164,7 +171,7 @@ def user_activity_stream(spark: SparkSession, source_dir: str, movies: DataFrame
             F.count("*").alias("n_ratings"), F.countDistinct("item_id").alias("n_items"),
             F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"))
 
-    return _summary_stream(valid.select("user_id", "item_id", "rated_at"), table, "user_id",
+    return _summary_stream(valid, table, "user_id",
                            USER_ACTIVITY_SCHEMA, summarise, checkpoint_dir, buckets)
 
 

@@ -33,3 +33,17 @@ def test_summaries_survive_a_restart_and_count_late_ratings(spark, start, schema
         spark.createDataFrame(rows, streams.RATINGS_SCHEMA).write.parquet(f"{base}/landing/{number}")
         start(spark, f"{base}/landing/*", movies, f"{base}/table", f"{base}/progress", buckets=4).awaitTermination()
     assert {tuple(r) for r in streams.read_table_rows(spark, f"{base}/table", schema).collect()} == expected
+
+
+def test_files_out_of_order_lose_no_rating(spark):
+    base = new_output_dir(spark, "test-stream")
+    movies = spark.createDataFrame([(1,), (2,)], "item_id long")
+    for number, rows in enumerate((SECOND, FIRST, [*FIRST, rating(4, 1, None, 0, 0)], [rating(4, 1, None, 0, 0)])):
+        spark.createDataFrame(rows, streams.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{base}/landing/{number}")
+    source = f"{base}/landing/*"
+    streams.ingest_ratings(spark, source, movies, f"{base}/out", f"{base}/progress", files_per_batch=1).awaitTermination()
+    assert sorted(map(tuple, streams.clean_history(spark, f"{base}/out").collect())) == sorted({*FIRST[:3], *SECOND})
+    assert sorted((r.user_id, r.reason) for r in streams.quarantine(spark, f"{base}/out").collect()) == [(1, "unknown_item"), (4, "null_rating")]
+    streams.item_stats_stream(spark, source, movies, f"{base}/items", f"{base}/item-progress", files_per_batch=1, buckets=4).awaitTermination()
+    rows = streams.read_table_rows(spark, f"{base}/items", streams.ITEM_STATS_SCHEMA).collect()
+    assert {tuple(r) for r in rows} == {(1, 3, 3.0), (2, 1, 5.0)}
