@@ -200,11 +200,19 @@ def fit_scale(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return scale
 
 
+def low_hashes(labels: DataFrame, per_class: int) -> DataFrame:
+    """The rows of each label with the lowest hashes: a few times ``per_class``, however large the table."""
+    known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic", F.xxhash64("doc_id").alias("hash"))
+    sizes = known.groupBy("toxic").agg(F.approx_count_distinct("hash").alias("rows"))  # a row per label
+    low = F.col("hash") / 2.0 ** 64 + 0.5 <= 4.0 * per_class / F.col("rows")
+    return known.join(F.broadcast(sizes), "toxic").filter(low).select("doc_id", "toxic", "hash").distinct()
+
+
 def training_sample(labels: DataFrame, per_class: int) -> DataFrame:
     """``doc_id`` and ``toxic`` of at most ``per_class`` rows of each label, picked by hash."""
-    ranked = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
-            .withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= per_class).drop("rank"))
+    ranked = Window.partitionBy("toxic").orderBy("hash", "doc_id")
+    return (low_hashes(labels, per_class).withColumn("rank", F.row_number().over(ranked))
+            .filter(F.col("rank") <= per_class).select("doc_id", "toxic"))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str], per_class: int = 1500,

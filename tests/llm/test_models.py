@@ -54,6 +54,13 @@ def test_language_sample_is_full_and_holds_equal_texts_once(spark):
     assert sorted(r.lang for r in sample) == ["x"] * 50 + ["y"] and len(set(sample)) == 51
 
 
+def test_toxicity_sample_ranks_few_rows_and_is_full(spark):
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "int(id % 10 = 0) AS toxic")
+    assert toxicity.low_hashes(labels, 50).count() < 800
+    ranked = labels.selectExpr("*", "row_number() OVER (PARTITION BY toxic ORDER BY xxhash64(doc_id)) AS rank").filter("rank <= 50")
+    assert set(toxicity.training_sample(labels, 50).collect()) == set(ranked.select("doc_id", "toxic").collect())
+
+
 def test_toxic_words_are_found_anywhere_in_a_text(spark, texts):
     rng = np.random.default_rng(2)
     filler = ["".join(rng.choice(list("abcdefg"), 5)) for _ in range(300)]
