@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from reelwise.llm.words import mix, text_slices
 
@@ -124,20 +125,29 @@ def differing_paragraphs(left: tuple[np.ndarray, np.ndarray], right: tuple[np.nd
     return tuple(np.concatenate(part) for part in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
 
 
-def likeness(left: tuple, right: tuple, texts: int) -> np.ndarray:
-    """Common digests over all digests of each pair of texts."""
-    row, _, _ = differing_paragraphs(left, right, texts)
+def likeness(left: tuple, right: tuple, texts: int, row: np.ndarray) -> np.ndarray:
+    """Common digests over all digests of each pair of texts; ``row`` has the text of each differing digest."""
     differing = np.bincount(row, minlength=texts)
     total = sum(np.bincount(owner, minlength=texts) for _, owner in (left, right))
     common = (total - differing) / 2
     return np.where(total > 0, common / np.maximum(common + differing, 1), 1.0)
 
 
+def differing_lists(row: np.ndarray, digest: np.ndarray, side: np.ndarray, texts: int) -> pa.Array:
+    """The differing digests of each text as a list of structs."""
+    order = np.lexsort((digest, -side, row))
+    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=texts))]).astype(np.int32)
+    items = pa.StructArray.from_arrays([pa.array(digest[order].astype(np.uint64).view(np.int64)), pa.array(side[order].astype(np.int32))],
+                                       ["digest", "side"])
+    return pa.ListArray.from_arrays(pa.array(ends), items)
+
+
 def compare_versions(texts: DataFrame, versions: dict[str, str], keep: list[str]) -> DataFrame:
     """``keep`` and the fingerprints of column ``text`` and of other versions of it.
 
     ``versions`` maps a text column to a suffix x; the result has ``fingerprint`` and, for
-    each, ``fingerprint_x`` and ``near_x``, its likeness to ``text``.
+    each, ``fingerprint_x``, ``near_x``, its likeness to ``text``, and ``differing_x``, the digests
+    of the paragraphs that only one of both has, with ``side`` 1 for ``text`` and -1 for the other.
     """
     columns, suffixes = ["text", *versions], list(versions.values())
 
@@ -152,11 +162,14 @@ def compare_versions(texts: DataFrame, versions: dict[str, str], keep: list[str]
                     # Sums of a whole set: its sketch as text, cell by cell.
                     cells = np.ascontiguousarray(sketches(*sets[-1], rows).transpose(1, 2, 0)).astype("<u8")
                     prints.append(pa.array([cell.tobytes().hex() for cell in cells]))
-                near = [pa.array(likeness(sets[0], other, rows)) for other in sets[1:]]
-                pairs = [c for pair in zip(prints[1:], near, strict=True) for c in pair]
+                found = [differing_paragraphs(sets[0], other, rows) for other in sets[1:]]
+                near = [pa.array(likeness(sets[0], other, rows, f[0])) for other, f in zip(sets[1:], found, strict=True)]
+                differing = [differing_lists(*f, rows) for f in found]
+                pairs = [c for group in zip(prints[1:], near, differing, strict=True) for c in group]
                 yield pa.RecordBatch.from_arrays([*batch.columns[len(columns):], prints[0], *pairs], schema.names)
 
     schema = texts.select(*keep).schema.add("fingerprint", "string")
     for suffix in suffixes:
-        schema = schema.add(f"fingerprint_{suffix}", "string").add(f"near_{suffix}", "double")
+        schema = schema.add(f"fingerprint_{suffix}", "string").add(f"near_{suffix}", "double").add(
+            f"differing_{suffix}", ArrayType(StructType().add("digest", "long").add("side", "integer")))
     return texts.select(*[F.col(c).alias(f"version_{i}") for i, c in enumerate(columns)], *keep).mapInArrow(compare, schema)

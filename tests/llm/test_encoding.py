@@ -95,3 +95,10 @@ def test_the_longest_rule_decides(spark, monkeypatch):
     rules = spark.createDataFrame(url_rules.SITE_RULES, "host string, path string, verdict string")
     rows = url_rules.judge_urls(pages, rules, ["page_id"]).orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in rows] == list(urls.values())
+
+
+def test_compared_versions_tell_the_differing_paragraphs(spark):
+    rows = spark.createDataFrame([(1, "a b\nc d\ne f", "a b\nx y\ne f"), (2, "same", "same"), (3, None, "new")], "id int, text string, other string")
+    got = revisions.compare_versions(rows, {"other": "o"}, ["id"]).orderBy("id").collect()
+    assert [[d.side for d in r.differing_o] for r in got] == [[1, -1], [], [-1]]
+    assert got[0].differing_o[0].digest != got[0].differing_o[1].digest
