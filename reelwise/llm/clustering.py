@@ -8,8 +8,9 @@ The comparison is strict, which keeps equally near centroids in reach: the small
 
 All figures are whole numbers, so results are exact and do not depend on the order of rows.
 Components are scaled by ``SCALE`` and rounded down; beyond ``LARGEST`` they count as that, as
-squared distances would no longer fit in 64 bits. A round returns one row of sums per task and
-cluster, and only the centroids reach the driver.
+squared distances would no longer fit in 64 bits; sums of distances stop at the largest such
+number. A round returns one row of sums per task, cluster and component, and only the centroids
+reach the driver.
 
 Defined cases: vectors of another length, or with a null or non-finite component, are left out.
 With fewer vectors than clusters, each vector starts a centroid. Repeated rows each count and
@@ -34,7 +35,8 @@ CLUSTERS = 40
 ROUNDS = 5
 SEED = 2
 SCALE = 256
-LARGEST = 1 << 27
+LARGEST = 1 << 26
+LONGEST_SUM = (1 << 63) - 1
 CHUNK_ROWS = 2048
 
 
@@ -154,9 +156,10 @@ def cluster_vectors(vectors: DataFrame, clusters: int = CLUSTERS, rounds: int =
     path = new_output_dir(spark, "cluster_vectors")
     whole.mapInArrow(label, schema).write.parquet(path)
     labelled = spark.read.parquet(path)
-    inertia = {row["cluster"]: row["inertia"] for row in labelled.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    sums = labelled.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia")).collect()
+    inertia = {row["cluster"]: int(row["inertia"]) for row in sums}
     digests = [sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
-    figures = spark.createDataFrame([(c, inertia[c], sum(inertia.values()), digests[c]) for c in inertia],
+    figures = spark.createDataFrame([(c, min(inertia[c], LONGEST_SUM), min(sum(inertia.values()), LONGEST_SUM), digests[c]) for c in inertia],
                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return labelled.join(figures, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 

@@ -259,7 +259,8 @@ def search_index(index: DataFrame, pairs: np.ndarray, own: list[np.ndarray], k:
     return index.mapInArrow(search, "item long, doc_id long, score long")
 
 
-def search_documents(documents: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
+def search_documents(documents: DataFrame, queries: DataFrame, k: int = TOP_K, query_terms: int = QUERY_TERMS,
+                     block_postings: int = BLOCK_POSTINGS) -> DataFrame:
     """``item_id``, ``rank`` (from 1), ``doc_id`` and ``score``: the ``k`` best documents of each item.
 
     ``documents`` needs ``doc_id`` and ``text``, ``queries`` needs ``item_id`` and ``text``. Equal
@@ -268,12 +269,12 @@ def search_documents(documents: DataFrame, queries: DataFrame, k: int = TOP_K) -
     spark, kind = documents.sparkSession, queries.schema["item_id"].dataType.simpleString()
     path = new_output_dir(spark, "search_documents")
     results = [spark.createDataFrame([], f"item_id {kind}, rank int, doc_id long, score long")]
-    for number, query_set in enumerate(query_sets(queries)):
+    for number, query_set in enumerate(query_sets(queries, query_terms)):
         document_terms(documents, query_set.hashes).write.parquet(f"{path}/{number}/terms")
         counted = spark.read.parquet(f"{path}/{number}/terms")
         weights = corpus_weights(counted, len(query_set.hashes))
         pairs, own = term_pairs(query_set, weights.terms)
-        build_index(counted, weights, pairs, k).write.parquet(f"{path}/{number}/index")
+        build_index(counted, weights, pairs, k, block_postings).write.parquet(f"{path}/{number}/index")
         best = search_index(spark.read.parquet(f"{path}/{number}/index"), pairs, own, k)
         ranked = top_k_per_group(best, ["item"], [F.desc("score"), F.asc("doc_id")], k, "rank")
         items = spark.createDataFrame(list(enumerate(query_set.items)), f"item long, item_id {kind}")
