@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, DoubleType
 
 RANK = 10
 REG_PARAM = 0.01
@@ -94,30 +94,24 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
-def _normal_equation_solve(reg_param: float, rank: int):
-    @F.pandas_udf(ArrayType(FloatType()))
-    def solve(entries: pd.Series) -> pd.Series:
-        if len(entries) == 0:
+def solve_normal_equations(reg_param: float, rank: int):
+    """A function of (Y'Y as a flat array, right-hand side, n) that returns the solution of (Y'Y + reg n I) x = rhs."""
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def solve(gram: pd.Series, rhs: pd.Series, n: pd.Series) -> pd.Series:
+        if gram.empty:
             return pd.Series([], dtype=object)
-        m = np.stack([np.asarray(e, dtype=np.float64) for e in entries])
-        gram = m[:, : rank * rank].reshape(-1, rank, rank)
-        rhs = m[:, rank * rank: rank * rank + rank]
-        n = m[:, rank * rank + rank]
-        gram = gram + (reg_param * n)[:, None, None] * np.eye(rank)[None, :, :]
-        x = np.linalg.solve(gram, rhs[:, :, None])[:, :, 0]
-        return pd.Series([row.astype(np.float32) for row in x])
+        a = np.stack(gram.to_numpy()).reshape(-1, rank, rank) + (reg_param * n.to_numpy())[:, None, None] * np.eye(rank)
+        return pd.Series(list(np.linalg.solve(a, np.stack(rhs.to_numpy())[:, :, None])[:, :, 0]))
 
     return solve
 
 
-def fold_in(rows: DataFrame, items: DataFrame, reg_param: float = REG_PARAM,
-            rank: int = RANK) -> DataFrame:
-    """Factors for users outside a fixed model: for each user, x solves
-    (Y'Y + reg n I) x = Y'r over the rows whose item has factors, n their count.
+def normal_equations(rows: DataFrame, items: DataFrame, rank: int = RANK) -> DataFrame:
+    """Per user ``gram`` (Y'Y as a flat array), ``rhs`` (Y'r) and ``n_used``, over the rows whose item has factors.
 
-    Y'Y, Y'r and n are summed as columns with map-side combining, so a user with many
-    ratings never gathers them in one task and has one row of sums for the small
-    batched solve.
+    They are summed as columns with map-side combining, so a user with many ratings never
+    gathers them in one task.
     """
     y = [F.element_at("item_features", i + 1).cast("double") for i in range(rank)]
     # Y'Y is symmetric: only its upper half is summed.
@@ -126,5 +120,13 @@ def fold_in(rows: DataFrame, items: DataFrame, reg_param: float = REG_PARAM,
         *[F.sum(y[i] * y[j]).alias(f"g{i}_{j}") for i, j in upper],
         *[F.sum(y[i] * F.col("rating")).alias(f"r{i}") for i in range(rank)], F.count("*").alias("n_used"))
     gram = [f"g{min(i, j)}_{max(i, j)}" for i in range(rank) for j in range(rank)]
-    entries = F.array(*gram, *[f"r{i}" for i in range(rank)], F.col("n_used").cast("double"))
-    return sums.select("user_id", "n_used", _normal_equation_solve(reg_param, rank)(entries).alias("features"))
+    return sums.select("user_id", F.array(*gram).alias("gram"), F.array(*[f"r{i}" for i in range(rank)]).alias("rhs"), "n_used")
+
+
+def fold_in(rows: DataFrame, items: DataFrame, reg_param: float = REG_PARAM,
+            rank: int = RANK) -> DataFrame:
+    """Factors for users outside a fixed model: for each user, x solves
+    (Y'Y + reg n I) x = Y'r over the rows whose item has factors, n their count."""
+    solve = solve_normal_equations(reg_param, rank)
+    return normal_equations(rows, items, rank).select(
+        "user_id", "n_used", solve("gram", "rhs", "n_used").cast("array<float>").alias("features"))

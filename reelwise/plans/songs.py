@@ -41,8 +41,8 @@ FIELD_COUNT = "field_count"
 SONG = "song"
 
 # Fields a song keeps: name in the export -> column name.
-SONG_COLUMNS = {"song_id": "song_id", "song_score": "score_text", "genre": "genre",
-                "title": "title", "year": "year_text"}
+SONG_COLUMNS = {"song_id": "song_id", "artist_id": "artist_id", "artist_name": "artist_name",
+                "song_score": "score_text", "genre": "genre", "title": "title", "year": "year_text"}
 
 # Scores sum exactly in this type; the few that are too long for it sum as doubles.
 SCORE_SUM = "decimal(38,12)"
@@ -70,14 +70,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("line_no", "value", kind.alias("kind"), *fields)
 
 
-def songs(lines: DataFrame) -> DataFrame:
-    """Song rows with their numeric score and year where the text allows one."""
+def typed_songs(lines: DataFrame) -> DataFrame:
+    """Song rows with all their fields, and a numeric score and year where the text allows one."""
     song = classify_lines(lines).filter(F.col("kind") == SONG)
     score = F.when(is_plain_number("score_text"), F.col("score_text").cast("double"))
     year = F.when(whole_digits("year_text", 4) & (F.col("year_text") != "0000"),
                   F.col("year_text").cast("int"))
-    return song.select("line_no", "song_id", "score_text", score.alias("score"), "genre",
-                       "title", "year_text", year.alias("year"))
+    return song.withColumns({"score": score, "year": year})
+
+
+def songs(lines: DataFrame) -> DataFrame:
+    """The song table."""
+    return typed_songs(lines).select("line_no", "song_id", "score_text", "score", "genre", "title", "year_text", "year")
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
@@ -116,6 +120,24 @@ def genre_year_scores(lines: DataFrame) -> DataFrame:
         score_total().alias("total_score")))
 
 
+def artist_summary(lines: DataFrame) -> DataFrame:
+    """One profile per artist: name on the first line, songs, mean score, years, and main genre.
+
+    The main genre is that of most songs, without regard to case and outer blanks; ties go to
+    the first by code point. Songs are combined per artist and genre first, so an artist's
+    songs never meet in one task.
+    """
+    genre = F.lower(F.trim("genre"))
+    per_genre = (typed_songs(lines).filter(F.col("artist_id") != "").groupBy("artist_id", genre.alias("genre")).agg(
+        F.min(F.struct("line_no", "artist_name")).alias("first"), F.count("*").alias("songs"), F.count("score").alias("scored"),
+        F.sum("score").alias("score"), F.min("year").alias("first_year"), F.max("year").alias("last_year")))
+    main = F.min(F.when(F.col("genre") != "", F.struct(-F.col("songs"), "genre")))
+    return per_genre.groupBy("artist_id").agg(
+        F.min("first")["artist_name"].alias("artist_name"), F.sum("songs").alias("n_songs"), F.sum("scored").alias("n_scored"),
+        F.try_divide(F.sum("score"), F.sum("scored")).alias("mean_score"), F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"), main["genre"].alias("main_genre"))
+
+
 def top_songs(lines: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` highest-scoring songs, scores compared as numbers, ties by line."""
     scored = songs(lines).filter(F.col("score").isNotNull())
@@ -160,6 +182,10 @@ def genre_year_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     return genre_year_scores(read_table(spark, folder, "song_lines"))
 
 
+def artist_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return artist_summary(read_table(spark, folder, "song_lines"))
+
+
 def top_songs_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_songs(read_table(spark, folder, "song_lines"))
 
@@ -190,7 +216,8 @@ c AS (
               ELSE 'song' END AS kind
   FROM k),
 songs AS (
-  SELECT line_no, {_unquoted(1)} AS song_id, {_unquoted(24)} AS score_text, {_unquoted(30)} AS genre,
+  SELECT line_no, {_unquoted(1)} AS song_id, {_unquoted(2)} AS artist_id, {_unquoted(3)} AS artist_name,
+         {_unquoted(24)} AS score_text, {_unquoted(30)} AS genre,
          {_unquoted(34)} AS title, {_unquoted(35)} AS year_text
   FROM c WHERE kind = 'song')
 """
@@ -234,6 +261,19 @@ TOP_SONGS_SQL = _SONGS_CTE + f"""
 SELECT * FROM ranked WHERE position < 100
 """
 
+ARTIST_SUMMARY_SQL = _SONGS_CTE + f"""
+, s AS (
+  SELECT *, CASE WHEN {_PLAIN_NUMBER_SQL} THEN CAST(score_text AS DOUBLE) END AS score, lower(trim(genre, ' ')) AS plain_genre,
+         CASE WHEN regexp_full_match(year_text, '[0-9]{{4}}') AND year_text <> '0000' THEN CAST(year_text AS INT) END AS year
+  FROM songs WHERE artist_id <> ''),
+g AS (
+  SELECT artist_id, plain_genre, row_number() OVER (PARTITION BY artist_id ORDER BY count(*) DESC, plain_genre) AS place
+  FROM s WHERE plain_genre <> '' GROUP BY artist_id, plain_genre)
+SELECT s.artist_id, arg_min(artist_name, line_no) AS artist_name, count(*) AS n_songs, count(score) AS n_scored,
+       avg(score) AS mean_score, min(year) AS first_year, max(year) AS last_year, any_value(g.plain_genre) AS main_genre
+FROM s LEFT JOIN g ON s.artist_id = g.artist_id AND g.place = 1 GROUP BY s.artist_id
+"""
+
 SONG_LINES_PROFILE_SQL = _SONGS_CTE + f"""
 SELECT count(*) AS n_lines,
        count(*) FILTER (WHERE kind = 'header') AS n_header,
