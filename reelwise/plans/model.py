@@ -198,10 +198,11 @@ def validation_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
     return validation_predictions(_hist(spark, folder))
 
 
-def fit_factors_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def fit_factors_job(spark: SparkSession, folder: str, out_dir: str | None = None,
+                    settings: mf.AlsSettings = mf.AlsSettings()) -> DataFrame:
     """Train on the whole history; write the user and item factor tables."""
     out_dir = out_dir or new_output_dir(spark, "fit_factors")
-    model = fit_history_model(_hist(spark, folder))
+    model = fit_history_model(_hist(spark, folder), settings)
     factors = mf.factor_table(model)
     write_table(factors.filter(F.col("side") == "user"), f"{out_dir}/user_factors")
     write_table(factors.filter(F.col("side") == "item"), f"{out_dir}/item_factors")

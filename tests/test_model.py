@@ -205,8 +205,11 @@ def test_validation_predictions_and_test_score_are_consistent(hist):
     assert scored.mse == pytest.approx(np.mean(errors), rel=1e-3)
 
 
-def test_fitting_does_not_depend_on_the_cluster():
-    assert mf.AlsSettings().num_blocks == mf.NUM_BLOCKS
+def test_fitting_does_not_depend_on_the_partitioning(hist, fitted):
+    again = _factors(mf.item_factors(plans_model.fit_history_model(hist.repartition(13, "rated_at"))), "item_id", "item_features")
+    items = _factors(mf.item_factors(fitted), "item_id", "item_features")
+    assert items.keys() == again.keys()
+    assert all(np.allclose(items[i], again[i], atol=1e-2) for i in items)
 
 
 def test_grid_has_every_setting_and_one_best(hist):
