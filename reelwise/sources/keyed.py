@@ -54,6 +54,12 @@ def table_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_keyed_table(spark, path, schema).drop(BUCKET)
 
 
+def touched_rows(spark: SparkSession, path: str, schema: StructType, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows from the buckets in which the keys of ``changed`` fall; no other bucket is read."""
+    buckets = changed.select(key_bucket(keys, stored_buckets(spark, path)).alias(BUCKET)).distinct().collect()
+    return read_keyed_table(spark, path, schema).filter(F.col(BUCKET).isin([row[BUCKET] for row in buckets])).drop(BUCKET)
+
+
 def store_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str], buckets: int) -> DataFrame:
     """Keep a micro-batch's rows under ``path`` and return all rows kept so far of its keys.
 

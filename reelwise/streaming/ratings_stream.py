@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 
 from reelwise.functions.ratings import half_star, utc_day
 from reelwise.operators.cleaning import RATING_COLUMNS, with_reason
-from reelwise.sources.keyed import create_keyed_table, replace_rows, store_batch, table_rows
+from reelwise.sources.keyed import create_keyed_table, replace_rows, store_batch, table_rows, touched_rows
 from reelwise.sources.sinks import stored_buckets
 
 RATINGS_SCHEMA = StructType([
@@ -43,6 +43,10 @@ ITEM_STATS_SCHEMA = StructType([
     StructField("item_id", LongType()), StructField("n_ratings", LongType()),
     StructField("mean_rating", DoubleType()),
 ])
+ITEM_TOTALS_SCHEMA = StructType([
+    *ITEM_STATS_SCHEMA, StructField("total", DoubleType()), StructField("batch_id", LongType()),
+    StructField("n_ratings_before", LongType()), StructField("total_before", DoubleType()),
+])
 DAILY_SCHEMA = StructType([
     StructField("day", DateType()), StructField("n_ratings", LongType()),
     StructField("n_users", LongType()), StructField("mean_rating", DoubleType()),
@@ -105,6 +109,24 @@ def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(near, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in RATING_COLUMNS], "left_anti")
 
 
+def _store_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Keep the rows of a micro-batch that no earlier one brought, and return them.
+
+    A replayed batch finds the same rows and replaces its earlier copy.
+    """
+    spark, rows = batch.sparkSession, batch.select(*RATING_COLUMNS).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    kept = StructType([*RATINGS_SCHEMA, StructField("batch_id", LongType())])
+    try:
+        if batch_id:
+            earlier = spark.read.schema(kept).option("basePath", path).parquet(f"{path}/batch_id=*").filter(F.col("batch_id") < batch_id)
+            _not_stored(rows, earlier).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        else:
+            rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    finally:
+        rows.unpersist()
+    return spark.read.schema(RATINGS_SCHEMA).parquet(f"{path}/batch_id={batch_id}")
+
+
 def _ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return (spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{out_dir}/ratings_by_status")
             .parquet(f"{out_dir}/ratings_by_status/batch_id=*"))
@@ -137,13 +159,28 @@ def _summary_stream(changed: DataFrame, table: str, key: str, schema: StructType
 def item_stats_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,
                       checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH,
                       buckets: int = KEY_BUCKETS) -> StreamingQuery:
-    """Per item: distinct valid rows and mean rating."""
-    valid = valid_arrivals(arriving_ratings(spark, source_dir, files_per_batch), movies)
+    """Per item: distinct valid rows and mean rating, as running totals.
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("item_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    A micro-batch stores its new rows and adds their counts and sums to those in ``table``;
+    stored ratings are read only to find repeats. Each total also keeps its value from before the
+    last micro-batch that changed it, from which a replay of that batch starts again.
+    """
+    valid = valid_arrivals(arriving_ratings(spark, source_dir, files_per_batch), movies)
+    create_keyed_table(spark, table, ITEM_TOTALS_SCHEMA, buckets)
 
-    return _summary_stream(valid, table, "item_id", ITEM_STATS_SCHEMA, summarise, checkpoint_dir, buckets)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        added = (_store_new_rows(batch, batch_id, f"{table}-rows").groupBy("item_id")
+                 .agg(F.count("*").alias("n_new"), F.sum("rating").alias("total_new")))
+        replayed = F.col("batch_id") == batch_id
+        before = {name: F.coalesce(F.when(replayed, F.col(f"{name}_before")).otherwise(F.col(name)), F.lit(0)) for name in ("n_ratings", "total")}
+        n_ratings, total = before["n_ratings"] + F.col("n_new"), before["total"] + F.col("total_new")
+        stored = touched_rows(spark, table, ITEM_TOTALS_SCHEMA, added, ["item_id"])
+        replace_rows(spark, table, added.join(stored, "item_id", "left").select(
+            "item_id", n_ratings.alias("n_ratings"), (total / n_ratings).alias("mean_rating"), total.alias("total"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"), before["n_ratings"].alias("n_ratings_before"),
+            before["total"].alias("total_before")), ["item_id"])
+
+    return _run(valid, sink, checkpoint_dir)
 
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, movies: DataFrame, table: str,

@@ -47,3 +47,18 @@ def test_files_out_of_order_lose_no_rating(spark):
     streams.item_stats_stream(spark, source, movies, f"{base}/items", f"{base}/item-progress", files_per_batch=1, buckets=4).awaitTermination()
     rows = streams.read_table_rows(spark, f"{base}/items", streams.ITEM_STATS_SCHEMA).collect()
     assert {tuple(r) for r in rows} == {(1, 3, 3.0), (2, 1, 5.0)}
+
+
+def test_replayed_batch_changes_no_total(spark, monkeypatch):
+    base = new_output_dir(spark, "test-stream")
+    movies = spark.createDataFrame([(1,), (2,)], "item_id long")
+    sinks = []
+    monkeypatch.setattr(streams, "_run", lambda stream, sink, progress: sinks.append(sink))
+    spark.createDataFrame(FIRST, streams.RATINGS_SCHEMA).write.parquet(f"{base}/landing")
+    streams.item_stats_stream(spark, f"{base}/landing", movies, f"{base}/items", f"{base}/progress", buckets=4)
+    batches = [spark.createDataFrame(rows, streams.RATINGS_SCHEMA) for rows in (FIRST[:3], [*SECOND, FIRST[0]], FIRST[:2])]  # already without unknown items
+    expected = [{(1, 2, 3.0)}, {(1, 3, 3.0), (2, 1, 5.0)}, {(1, 3, 3.0), (2, 1, 5.0)}]
+    for number, (batch, stats) in enumerate(zip(batches, expected, strict=True)):
+        for _ in range(2):
+            sinks[0](batch, number)
+            assert {tuple(r) for r in streams.read_table_rows(spark, f"{base}/items", streams.ITEM_STATS_SCHEMA).collect()} == stats
