@@ -27,6 +27,7 @@ from reelwise.sources.tables import read_table
 
 THRESHOLD = 0.3
 SPAN, STRIDE = 32, 16  # words in a window, and from one window to the next
+CERTAINTY = 2.0  # standard errors from which a word counts as telling
 TRIPLES = 4096  # slots for hashed letter triples
 BATCH = 4096
 
@@ -155,17 +156,30 @@ def learn(model: dict, vocabulary: np.ndarray, reading: Reading,
     }
 
 
+def telling_words(reading: Reading, labels: np.ndarray, certainty: float = CERTAINTY) -> tuple[np.ndarray, np.ndarray]:
+    """The words that more or fewer toxic texts hold than chance would explain, and how strongly they lean.
+
+    A word leans by the logarithm of how many times more often toxic texts hold it than clean
+    ones. It is telling if that is at least ``certainty`` times its standard error.
+    """
+    words = len(reading.words)
+    pairs = np.unique(reading.text_of * (words + 1) + reading.symbols)
+    toxic = labels[pairs // (words + 1)] == 1
+    held = [np.bincount(pairs[of_kind] % (words + 1), minlength=words + 1)[:-1] + 0.5 for of_kind in (toxic, ~toxic)]
+    leaning = np.log(held[0] / (labels.sum() + 1)) - np.log(held[1] / (len(labels) - labels.sum() + 1))
+    telling = np.abs(leaning) >= certainty * np.sqrt(1 / held[0] + 1 / held[1])
+    return reading.words[telling], leaning[telling]
+
+
 def train(texts: list[str], labels: np.ndarray, hidden: int = 8, size: int = 16, rounds: int = 8,
           steps: int = 30, batch: int = 192, rate: float = 0.02, seed: int = 5) -> tuple[dict, np.ndarray, np.ndarray]:
     """Fit the network to labelled texts; returns it with its vocabulary and the scores' scale."""
     rng = np.random.default_rng(seed)
     _, data, bounds = next(text_slices(pa.array(texts), limit=1 << 40))
     reading = Reading(data, bounds)
-    # Words that several of the texts hold get a vector of their own.
-    pairs = np.unique(reading.text_of * (len(reading.words) + 1) + reading.symbols)
-    spread = np.bincount(pairs % (len(reading.words) + 1), minlength=len(reading.words) + 1)[:-1]
-    vocabulary = reading.words[(spread >= 3) & (spread >= np.sort(spread)[-4096:][0])]
+    vocabulary, leaning = telling_words(reading, labels)
     model = new_model(rng, vocabulary, size, hidden)
+    model["word"][1:, 0] = leaning
     adam = gru.Adam(model, rate)
     first = np.searchsorted(reading.text_of, np.arange(len(texts)))
     count = np.bincount(reading.text_of, minlength=len(texts))
@@ -173,13 +187,15 @@ def train(texts: list[str], labels: np.ndarray, hidden: int = 8, size: int = 16,
     if not all(map(len, groups)):
         return model, vocabulary, np.array([0.0, -20.0])
     for k in range(rounds):
-        values = window_values(model, vocabulary, reading)
+        # Before the network knows anything, a text's window with the most telling word is taken.
+        hints = np.append(model["word"][word_slots(vocabulary, reading.words), 0], 0)
+        values = window_values(model, vocabulary, reading) if k else hints[reading.symbols].max(0)
         best = np.lexsort((values, reading.text_of))[first + count - 1 - (count == 0)]
         for _ in range(steps):
             chosen = np.concatenate([rng.choice(g, batch // 2) for g in groups])
             anywhere = first[chosen] + rng.integers(0, count[chosen])
-            # At first nothing is known of the windows. Clean texts are clean in any window.
-            windows = np.where((k == 0) | (labels[chosen] == 0) & (rng.random(batch) < 0.5), anywhere, best[chosen])
+            # Clean texts are clean in any window.
+            windows = np.where((labels[chosen] == 0) & (rng.random(batch) < 0.5), anywhere, best[chosen])
             adam.step(learn(model, vocabulary, reading, reading.symbols[:, windows], labels[chosen]),
                       scale=1 - 0.9 * k / rounds)
     best = text_values(window_values(model, vocabulary, reading), reading.text_of, len(texts))
@@ -216,18 +232,16 @@ def training_sample(labels: DataFrame, per_class: int) -> DataFrame:
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str], per_class: int = 1500,
-                   span: int = 20_000, threshold: float = THRESHOLD) -> DataFrame:
+                   threshold: float = THRESHOLD) -> DataFrame:
     """``keep`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold``) for every row.
 
-    The network learns from at most ``per_class`` documents of either label, and of a
-    longer one from a stretch of ``span`` characters. Scoring reads texts whole.
+    The network learns from at most ``per_class`` documents of either label. Whole texts are
+    read, in training and in scoring.
     """
     text = F.col("text")
-    start = F.pmod(F.xxhash64(text, F.lit("stretch")), F.greatest(F.length(text) - span, F.lit(1))) + 1
     sample = (documents.select("doc_id", "text")
               .join(F.broadcast(training_sample(labels, per_class)), "doc_id")
-              .select(text.substr(start.cast("int"), F.lit(span)).alias("text"), "toxic")
-              .filter(text.isNotNull()))
+              .select("text", "toxic").filter(text.isNotNull()))
     rows = sorted(map(tuple, sample.collect()))
     fitted = train([t for t, _ in rows], np.array([y for _, y in rows])) if rows else None
     shared = documents.sparkSession.sparkContext.broadcast(fitted)
