@@ -1,10 +1,14 @@
 """Operators that write texts in another form, by exact round trips on made-up texts."""
 
+import math
 import os
+import random
+import re
 import struct
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelwise.llm import chat, packing, records, revisions, url_rules
@@ -102,3 +106,31 @@ def test_compared_versions_tell_the_differing_paragraphs(spark):
     got = revisions.compare_versions(rows, {"other": "o"}, ["id"]).orderBy("id").collect()
     assert [[d.side for d in r.differing_o] for r in got] == [[1, -1], [], [-1]]
     assert got[0].differing_o[0].digest != got[0].differing_o[1].digest
+
+
+def paragraphs(text):
+    """A text's paragraphs, numbered where they repeat."""
+    parts = [p for p in re.split(r"(?<=\n)|(?<=[.!?] )", text or "") if p]
+    return {(p, parts[:i].count(p)) for i, p in enumerate(parts)}
+
+
+def test_likeness_equals_comparing_paragraphs(spark):
+    rng = random.Random(6)
+    sentences = [f"Sentence {i}{end}" for i in range(400) for end in (". ", "!\n", "? ")]
+    pairs = []
+    for size in [0, 1, 3, 10, 30, 200, 1000]:
+        old = [rng.choice(sentences) for _ in range(size)]
+        for kept in (1.0, 0.9, 0.5, 0.0):
+            pairs.append(("".join(old), "".join(s if rng.random() < kept else rng.choice(sentences) for s in old)))
+    pairs += [(None, ""), ("x" * 3_000_000 + ". y", "x" * 3_000_000 + ". z"), ("a.b", "a.b ")]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id int, text string, other string")
+    both = revisions.compare_versions(table, {"other": "o"}, ["id"])
+    stored = both.select("*", revisions.compared(F.col("fingerprint"), F.col("fingerprint_o")).alias("again")).collect()
+    assert len(stored) == len(pairs)
+    for r in stored:
+        a, b = map(paragraphs, pairs[r.id])
+        assert r.near_o == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
+        assert [sum(d.side == side for d in r.differing_o) for side in (1, -1)] == [len(a - b), len(b - a)]
+        if len(a ^ b) <= 20:
+            assert (r.again.near, r.again.differing) == (r.near_o, r.differing_o)
+        assert r.again.near in (None, r.near_o) or math.isnan(r.again.near)
