@@ -3,9 +3,10 @@
 Test items are cut into phrases of ten consecutive words. The corpus is indexed by the
 terms that can find them: for each phrase its rarest terms, judged by how often they
 occur in the whole corpus. The index keeps every position of these terms in every text.
-A phrase is found where the position lists of its rarest terms, each moved back by the
-term's place in the phrase, meet at one start. The words around a position, which the
-index keeps too, then decide whether the phrase stands there word for word.
+A phrase may stand where the position lists of its rarest terms, each moved back by the
+term's place in the phrase, meet at one start. There the positions of all its other words are
+looked up too: if every one meets, the phrase stands there word for word. Only terms and
+positions are shuffled, never texts.
 
 Defined cases: a text that is null, empty or without words has no hits, and an item
 without words has no phrases. An item of one to nine words is one phrase. Repeated items
@@ -43,54 +44,62 @@ def item_phrases(items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
             .select("item_id", F.xxhash64("phrase").alias("phrase_id"), "phrase").distinct())
 
 
+def text_positions(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_id``, ``position`` and ``term`` of every word of every text.
+
+    ``text_id`` tells texts under one document id apart.
+    """
+    words = documents.select("doc_id", F.xxhash64("text").alias("text_id"), text_words(F.col("text")).alias("words"))
+    return words.select("doc_id", "text_id", F.posexplode("words").alias("position", "term"))
+
+
 def rarest_terms(documents: DataFrame, phrases: DataFrame, rarest: int = RAREST) -> DataFrame:
-    """``phrase_id``, ``phrase``, ``term``, ``offset`` and ``rank`` of each phrase's rarest terms."""
+    """``phrase_id``, ``length``, ``term``, ``offset`` and ``rank`` of each phrase's rarest terms."""
     distinct = phrases.select("phrase_id", "phrase").dropDuplicates(["phrase_id"])
-    terms = distinct.select("phrase_id", "phrase", F.posexplode("phrase").alias("offset", "term"))
+    terms = distinct.select("phrase_id", F.size("phrase").alias("length"), F.posexplode("phrase").alias("offset", "term"))
     tokens = documents.select(F.explode(text_words(F.col("text"))).alias("term"))
     frequency = tokens.join(small(terms.select("term").distinct()), "term").groupBy("term").count()
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.coalesce("count", F.lit(0)), "term", "offset")
     return (terms.join(frequency, "term", "left").withColumn("rank", F.row_number().over(by_rarity))
-            .filter(F.col("rank") <= rarest).select("phrase_id", "phrase", "term", "offset", "rank"))
+            .filter(F.col("rank") <= rarest).select("phrase_id", "length", "term", "offset", "rank"))
 
 
-def positional_index(documents: DataFrame, terms: DataFrame, reach: int = PHRASE_WORDS - 1) -> DataFrame:
-    """Every position of ``terms`` in every text: ``term``, ``doc_id``, ``position``, ``around``.
-
-    ``around`` holds the words from ``reach`` before the position (or the text's start)
-    to ``reach`` after it.
-    """
-    words = documents.select("doc_id", text_words(F.col("text")).alias("words"))
-    first = F.greatest(F.col("position") - reach, F.lit(0))
-    return (words.select("doc_id", "words", F.posexplode("words").alias("position", "term"))
-            .join(small(terms), "term")
-            .select("term", "doc_id", "position",
-                    F.slice("words", first + 1, F.col("position") - first + reach + 1).alias("around")))
+def positional_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every position of ``terms`` in every text."""
+    return text_positions(documents).join(small(terms), "term")
 
 
-def find_phrases(index: DataFrame, anchors: DataFrame, slack: int = 0, reach: int = PHRASE_WORDS - 1) -> DataFrame:
-    """Where the phrases' rarest terms meet: ``doc_id``, ``phrase_id``, ``start``, ``length``, ``exact``.
+def find_phrases(index: DataFrame, anchors: DataFrame, slack: int = 0) -> DataFrame:
+    """Where the phrases' rarest terms meet: ``doc_id``, ``text_id``, ``phrase_id``, ``start``, ``length``.
 
     With ``slack`` the terms may stand up to that many words out of place, which finds
-    edited passages too; ``exact`` tells whether all words of the phrase are there.
+    edited passages too.
     """
     here = F.col("position") - F.col("offset")
-    # The phrase's place in ``around``, counted from 1; below that its start is out of reach.
-    place = F.least("position", F.lit(reach)) - F.col("offset") + 1
-    exact = F.when(place >= 1, F.slice("around", F.greatest(place, F.lit(1)), F.size("phrase")) == F.col("phrase"))
     # Only the rarest term fixes a start; the others may meet it within the slack.
     starts = F.when(F.col("rank") == 1, F.array(here)).otherwise(F.sequence(here - slack, here + slack)) if slack else F.array(here)
     flags = F.array(*[F.lit(1 << k) for k in range(RAREST)])
     return (index.join(small(anchors), "term")
-            .select("doc_id", "phrase_id", F.size("phrase").alias("length"), "rank",
-                    (F.coalesce(exact, F.lit(False)) & (F.col("rank") == 1)).alias("exact"), F.explode(starts).alias("start"))
+            .select("doc_id", "text_id", "phrase_id", "length", "rank", F.explode(starts).alias("start"))
             .filter("start >= 0")
-            .groupBy("doc_id", "phrase_id", "start")
-            .agg(F.bit_or(F.element_at(flags, F.col("rank"))).alias("met"), F.max("length").alias("length"), F.max("exact").alias("exact"))
+            .groupBy("doc_id", "text_id", "phrase_id", "start")
+            .agg(F.bit_or(F.element_at(flags, F.col("rank"))).alias("met"), F.max("length").alias("length"))
             .filter(F.col("met") == 2 * F.element_at(flags, F.least("length", F.lit(RAREST))) - 1)
             .drop("met"))
 
 
+def exact_phrases(documents: DataFrame, found: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The places ``found`` where every word of the phrase stands in its own position."""
+    words = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term")).distinct()
+    place = ["doc_id", "text_id", "phrase_id", "start", "length"]
+    expected = (found.join(small(words), "phrase_id")
+                .select(*place, (F.col("start") + F.col("offset")).alias("position"), "term"))
+    here = text_positions(documents).select(F.col("doc_id").alias("here"), "text_id", "position", "term")
+    same = F.col("doc_id").eqNullSafe(F.col("here"))
+    return (small(expected).join(here, ["text_id", "position", "term"]).filter(same)
+            .select(*place, "position").distinct().groupBy(*place).count().filter(F.col("count") == F.col("length")).drop("count"))
+
+
 def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
     """For every document with a test phrase: ``n_hit``, the words inside phrases, and
     ``items``, the sorted ids of the items that they come from."""
@@ -102,15 +111,17 @@ def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
     rarest_terms(documents, phrases).write.parquet(f"{path}/anchors")
     anchors = spark.read.parquet(f"{path}/anchors")
     positional_index(documents, anchors.select("term").distinct()).write.parquet(f"{path}/index")
-    matches = find_phrases(spark.read.parquet(f"{path}/index"), anchors).filter("exact")
+    find_phrases(spark.read.parquet(f"{path}/index"), anchors).write.parquet(f"{path}/found")
+    matches = exact_phrases(documents, spark.read.parquet(f"{path}/found"), phrases)
     matches.write.parquet(f"{path}/matches")
     matches = spark.read.parquet(f"{path}/matches")
     covered = F.transform(F.collect_set(F.struct("start", "length")),
                           lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1))
     hits = matches.groupBy("doc_id").agg(F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit"))
-    listed = (matches.select("doc_id", "phrase_id").distinct()
-              .join(small(phrases.select("phrase_id", F.col("item_id").cast("string").alias("item_id"))), "phrase_id")
-              .groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
+    # The items of a phrase are one list, so a phrase that many items share adds one row to a document.
+    items_of = phrases.groupBy("phrase_id").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    listed = (matches.select("doc_id", "phrase_id").distinct().join(small(items_of), "phrase_id")
+              .groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
     return hits.join(listed.withColumnRenamed("doc_id", "listed_id"), F.col("doc_id").eqNullSafe(F.col("listed_id"))).drop("listed_id")
 
 

@@ -52,10 +52,35 @@ def test_slack_finds_phrases_with_an_added_word(spark, texts):
     phrases = decontaminate.item_phrases(spark.createDataFrame([(1, " ".join(phrase))], "item_id long, text string"))
     anchors = decontaminate.rarest_terms(docs, phrases)
     index = decontaminate.positional_index(docs, anchors.select("term").distinct())
-    assert {(r.doc_id, r.exact) for r in decontaminate.find_phrases(index, anchors, slack=1).collect()} == {(1, True), (2, False)}
+    near = decontaminate.find_phrases(index, anchors, slack=1)
+    assert {r.doc_id for r in near.collect()} == {1, 2}
+    assert {r.doc_id for r in decontaminate.exact_phrases(docs, near, phrases).collect()} == {1}
     assert [r.doc_id for r in decontaminate.find_phrases(index, anchors).collect()] == [1]
 
 
+def test_large_benchmarks_shuffle_no_texts_and_find_the_same(spark, texts, monkeypatch, capsys):
+    rng = random.Random(9)
+    items = spark.createDataFrame([(i, sentence(rng, 14)) for i in range(9)] + [(None, "w1")], "item_id long, text string")
+    passages = [r.text for r in items.collect()]
+    docs = texts([(i % 17 or None, f"{sentence(rng, 20)} {passages[i % 10]} {sentence(rng, 5)}") for i in range(40)])
+
+    def found():
+        return sorted((str(r.doc_id), r.n_hit, r["items"]) for r in decontaminate.contaminated_documents(docs, items).collect())
+
+    expected = found()
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(decontaminate, "small", lambda table: table.hint("merge"))
+    assert found() == expected and expected
+    phrases = decontaminate.item_phrases(items)
+    anchors = decontaminate.rarest_terms(docs, phrases)
+    index = decontaminate.positional_index(docs, anchors.select("term").distinct())
+    for plan in (anchors, index, decontaminate.exact_phrases(docs, decontaminate.find_phrases(index, anchors), phrases)):
+        capsys.readouterr()
+        plan.explain("formatted")
+        exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+        assert exchanges and not any(re.search(r"\b(text|words)#", columns) for columns in exchanges)
+
+
 def test_near_duplicates_equal_a_brute_force_join(texts):
     rng = random.Random(2)
     base = [[f"{g}x{rng.randrange(10 ** 6)}" for _ in range(120)] for g in range(4)]
