@@ -4,9 +4,9 @@ Test items are cut into phrases of ten consecutive words. The corpus is indexed
 terms that can find them: for each phrase its rarest terms, judged by how often they
 occur in the whole corpus. The index keeps every position of these terms in every text.
 A phrase may stand where the position lists of its rarest terms, each moved back by the
-term's place in the phrase, meet at one start. There the positions of all its other words are
-looked up too: if every one meets, the phrase stands there word for word. Only terms and
-positions are shuffled, never texts.
+term's place in the phrase, meet at one start. Texts with such places are then read there to
+tell whether the phrase stands word for word. The search itself shuffles terms and positions
+and never texts.
 
 Defined cases: a text that is null, empty or without words has no hits, and an item
 without words has no phrases. An item of one to nine words is one phrase. Repeated items
@@ -88,16 +88,13 @@ def find_phrases(index: DataFrame, anchors: DataFrame, slack: int = 0) -> DataFr
             .drop("met"))
 
 
-def exact_phrases(documents: DataFrame, found: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The places ``found`` where every word of the phrase stands in its own position."""
-    words = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term")).distinct()
-    place = ["doc_id", "text_id", "phrase_id", "start", "length"]
-    expected = (found.join(small(words), "phrase_id")
-                .select(*place, (F.col("start") + F.col("offset")).alias("position"), "term"))
-    here = text_positions(documents).select(F.col("doc_id").alias("here"), "text_id", "position", "term")
-    same = F.col("doc_id").eqNullSafe(F.col("here"))
-    return (small(expected).join(here, ["text_id", "position", "term"]).filter(same)
-            .select(*place, "position").distinct().groupBy(*place).count().filter(F.col("count") == F.col("length")).drop("count"))
+def exact_phrases(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """The places ``found`` where the phrase stands word for word: ``doc_id``, ``phrase_id``, ``start``, ``length``."""
+    places = found.groupBy(F.col("doc_id").alias("found_id"), "text_id").agg(F.collect_list(F.struct("phrase_id", "start", "length")).alias("places"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text").join(places, "text_id")
+    words = texts.filter(F.col("doc_id").eqNullSafe(F.col("found_id"))).select("doc_id", text_words(F.col("text")).alias("words"), "places")
+    exact = F.filter("places", lambda p: F.xxhash64(F.slice("words", p["start"] + 1, p["length"])) == p["phrase_id"])
+    return words.select("doc_id", F.explode(exact).alias("place")).select("doc_id", "place.*")
 
 
 def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -112,7 +109,7 @@ def contaminated_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
     anchors = spark.read.parquet(f"{path}/anchors")
     positional_index(documents, anchors.select("term").distinct()).write.parquet(f"{path}/index")
     find_phrases(spark.read.parquet(f"{path}/index"), anchors).write.parquet(f"{path}/found")
-    matches = exact_phrases(documents, spark.read.parquet(f"{path}/found"), phrases)
+    matches = exact_phrases(documents, spark.read.parquet(f"{path}/found"))
     matches.write.parquet(f"{path}/matches")
     matches = spark.read.parquet(f"{path}/matches")
     covered = F.transform(F.collect_set(F.struct("start", "length")),

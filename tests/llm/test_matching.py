@@ -54,11 +54,11 @@ def test_slack_finds_phrases_with_an_added_word(spark, texts):
     index = decontaminate.positional_index(docs, anchors.select("term").distinct())
     near = decontaminate.find_phrases(index, anchors, slack=1)
     assert {r.doc_id for r in near.collect()} == {1, 2}
-    assert {r.doc_id for r in decontaminate.exact_phrases(docs, near, phrases).collect()} == {1}
+    assert {r.doc_id for r in decontaminate.exact_phrases(docs, near).collect()} == {1}
     assert [r.doc_id for r in decontaminate.find_phrases(index, anchors).collect()] == [1]
 
 
-def test_large_benchmarks_shuffle_no_texts_and_find_the_same(spark, texts, monkeypatch, capsys):
+def test_large_benchmarks_are_searched_without_shuffling_texts(spark, texts, monkeypatch, capsys):
     rng = random.Random(9)
     items = spark.createDataFrame([(i, sentence(rng, 14)) for i in range(9)] + [(None, "w1")], "item_id long, text string")
     passages = [r.text for r in items.collect()]
@@ -74,7 +74,7 @@ def test_large_benchmarks_shuffle_no_texts_and_find_the_same(spark, texts, monke
     phrases = decontaminate.item_phrases(items)
     anchors = decontaminate.rarest_terms(docs, phrases)
     index = decontaminate.positional_index(docs, anchors.select("term").distinct())
-    for plan in (anchors, index, decontaminate.exact_phrases(docs, decontaminate.find_phrases(index, anchors), phrases)):
+    for plan in (anchors, index, decontaminate.find_phrases(index, anchors)):
         capsys.readouterr()
         plan.explain("formatted")
         exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
