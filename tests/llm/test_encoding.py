@@ -17,19 +17,19 @@ from reelwise.session import new_output_dir
 ODD_TEXTS = [(3, "Plain words, and é ΟΔΟΣ.\n\t<|endoftext|> a<b 12"), (1, None), (2, ""), (5, "x" * 50_000), (4, "don't  stop.."), (4, "again")]
 
 
-def test_pieces_fill_sequences_whole_and_without_overlap(texts):
-    rows = packing.pack_documents(texts([*ODD_TEXTS, *[(i, "y" * (37 * i % 3000)) for i in range(10, 300)]])).collect()
-    by_sequence = {}
-    for r in rows:
-        by_sequence.setdefault((r.sequence, r.capacity), []).append((r.offset, r.n_tokens))
-    assert len({s for s, _ in by_sequence}) == len(by_sequence)
-    for (_, capacity), parts in by_sequence.items():
-        end = 0
-        for offset, size in sorted(parts):
-            assert offset == end
-            end += size
-        assert capacity == min(c for c in packing.LENGTHS if c >= end)
-    assert sum(r.n_tokens for r in rows if r.doc_id == 5) == 50_001
+@pytest.mark.parametrize("shard", [5000, 1 << 25])
+def test_every_text_comes_back_from_its_sequences(texts, shard):
+    rows = [*ODD_TEXTS, *[(i, chr(97 + i % 26) * (37 * i % 3000)) for i in range(10, 300)], (None, "no id"), (None, "none either"), (4, "again")]
+    sequences = packing.pack_documents(texts(rows), shard_tokens=shard).collect()
+    assert len({r.sequence for r in sequences}) == len(sequences)
+    pieces = {}
+    for r in sequences:
+        assert r.n_tokens == len(r.tokens) <= r.capacity == min(c for c in packing.LENGTHS if c >= r.n_tokens)
+        for doc_id, text_id, start, first, last in zip(r.doc_ids, r.text_ids, r.starts, r.offsets, [*r.offsets[1:], r.n_tokens], strict=True):
+            pieces.setdefault((doc_id, text_id), []).append((start, bytes(r.tokens[first:last])))
+    back = [(key[0], text.decode()) for key, parts in pieces.items()
+            for text in b"".join(p for _, p in sorted(parts)).split(packing.END)[:-1]]
+    assert sorted(back, key=str) == sorted(((i, t or "") for i, t in rows), key=str)
     assert packing.pack_documents(texts([(1, "a")]).filter("false")).count() == 0
 
 

@@ -78,7 +78,7 @@ def test_foreign_and_garbled_texts_go_and_clean_documents_stay(spark, sf001):
 
 
 def test_the_run_packs_what_all_stages_keep(spark, folder):
-    packed = [r.doc_id for r in corpus_pipeline.run(spark, folder).collect()]
+    packed = [i for r in corpus_pipeline.run(spark, folder).collect() for i in r.doc_ids]
     assert not {1000, 1001, 1002, 1020} & set(packed)
     assert sum(i in (1010, 1011, 1012) or i == 1040 for i in packed) == 2  # one of the copies, and the other text of 1040
     assert len([i for i in packed if i is not None and i < 600]) > 430
