@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder) and returns the documents that it keeps, with the
-columns of ``documents``; the last returns where each document lies in the sequences.
+columns of ``documents``; the last returns training sequences with the documents in each.
 ``run`` writes every stage's result as Parquet to the session's shared folder and goes on
 from the written table, so a lost executor costs at most the stage at hand.
 
