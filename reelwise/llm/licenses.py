@@ -8,9 +8,9 @@ their own, run over several, or lie in texts with a blank line after each line:
 says where a sentence ends in each.
 
 Defined cases: a text that is null, empty or without licence sentences has an empty
-result, and so has one under a licence that ``RULES`` does not name or under a choice of
-several in one sentence. A notice that stands twice names its licence once. Rows under one document id
-are one document.
+result, and so has one under a licence that ``RULES`` does not name. A choice of licences names
+each of them, and a notice that stands twice names its licence once. The whole text of a GNU
+licence alone names that version. Rows under one document id are one document.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ SENTENCES = {
                    "portions of the Software."],
     "as-is": ["THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
               "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."],
-    "apache2-grant": ["Licensed under the Apache License, Version 2.0 (the \"License\");"],
+    "apache2-grant": ["Licensed under the Apache License, Version 2.0 (the \"License\");",
+                      "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\");"],
+    "apache2-title": ["Version 2.0, January 2004", "Apache License Version 2.0, January 2004"],
     "apache2-terms": ["you may not use this file except in compliance with the License."],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                   "that the following conditions are met:"],
@@ -86,6 +88,7 @@ NAMES = {
 RULES = [
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("Apache-2.0", ["apache2-grant", "apache2-terms"]),
+    ("Apache-2.0", ["apache2-title"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement", "bsd-as-is"]),
     ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement", "bsd-as-is"]),
@@ -97,6 +100,14 @@ RULES = [
     ("CC0-1.0", ["cc0-waiver"]),
 ]
 
+# The title lines of the GNU licences' own texts.
+for licence, title, date in (("GPL-2.0", "General", "Version 2, June 1991"), ("GPL-3.0", "General", "Version 3, 29 June 2007"),
+                             ("LGPL-2.1", "Lesser General", "Version 2.1, February 1999"), ("LGPL-3.0", "Lesser General", "Version 3, 29 June 2007"),
+                             ("AGPL-3.0", "Affero General", "Version 3, 19 November 2007")):
+    title_id, date_id = f"gnu-{title.lower().replace(' ', '-')}-title", "-".join(date.lower().replace(",", "").split())
+    SENTENCES |= {title_id: [f"GNU {title} Public License"], date_id: [date]}
+    RULES.append((f"{licence}-only", [title_id, date_id]))
+
 for short, title, versions in (("GPL", "GNU General Public License", ("2", "3")), ("AGPL", "GNU Affero General Public License", ("3",)),
                                ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
                                ("LGPL", "GNU Library General Public License", ("2",))):
@@ -136,7 +147,13 @@ for licence, names in NAMES.items():
 NOTICE = (r"\A(?:spdx license identifier|(?:(?:this|the) [a-z]+ (?:is|are) )?(?:licensed|released|distributed|published|(?:made )?available) "
           r"under(?: the terms of)?)(?: the| an?)? (.+?)(?: license)?(?: see (?:the )?(?:accompanying )?(?:file )?(?:license|copying)\b.*)?\z")
 
-STOP = r"(?<=[.;:!?])(?<!\bv\.|SPDX-License-Identifier:)\s+"
+# Where a licence's name begins in a sentence, and what stands between the names of a choice.
+NAMED = (r"(?:\A(?:under|license)|\b(?:licensed|released|distributed|published|available) under(?: the terms of)?)"
+         r"(?: either(?: of)?)?(?: the| an?)? (.+)")
+CHOICE = r" or (?!later\b|any\b|at your\b)(?:the )?"
+NAME_WORDS = 16
+
+STOP = r"(?<=[.;:!?])(?<!\bv\.|SPDX-License-Identifier:|[Ll]icense:)\s+"
 # A wrapped notice may follow a title or a copyright line that no blank line closes.
 OPENING = r"\n(?=[^\w\n]{0,20}(?:Permission |Redistribution and use |Licensed under |This (?:program|library|software|file|work) is ))"
 # Sentences end at full stops and also at line ends, at blank lines (of comments too), or at neither.
@@ -158,6 +175,21 @@ def known_part(sentence: Column) -> Column:
     return F.coalesce(*[F.when(sentence.contains(part), part) for part in parts], sentence)
 
 
+def known_forms(sentence: Column) -> Column:
+    """What may be known of a normalised sentence: for each licence of a choice its name, longest reading first.
+
+    The name of a licence may stand anywhere in a sentence, and nothing tells where it ends.
+    """
+    def readings(name: Column) -> Column:
+        words = F.split(name, " ")
+        return F.transform(F.sequence(F.least(F.size(words), F.lit(NAME_WORDS)), F.lit(1), F.lit(-1)),
+                           lambda n: F.concat(F.lit("under "), F.array_join(F.slice(words, F.lit(1), n), " ")))
+
+    names = F.when(sentence.rlike("under |^license "), F.regexp_extract(sentence, NAMED, 1))
+    return F.when(names != "", F.concat(F.array(F.array(sentence)), F.transform(F.split(names, CHOICE), readings))).otherwise(
+        F.array(F.array(known_part(sentence))))
+
+
 def sentence_ids(spark: SparkSession) -> DataFrame:
     rows = [(name, text) for name, texts in SENTENCES.items() for text in texts] + list(PARTS.items())
     return (spark.createDataFrame(rows, "sentence_id string, text string")
@@ -172,11 +204,13 @@ def recognise_licenses(documents: DataFrame) -> DataFrame:
                  .select("doc_id", "reading", F.posexplode("parts").alias("place", "part"))
                  .filter(F.length("part") >= min(len(t) for texts in SENTENCES.values() for t in texts) // 2)
                  .select("doc_id", "reading", "place", normalised(F.col("part")).alias("sentence"))
-                 .select("doc_id", "reading", "place", known_part(F.col("sentence")).alias("sentence")))
+                 .select("doc_id", "reading", "place", F.posexplode(known_forms(F.col("sentence"))).alias("choice", "forms"))
+                 .select("doc_id", "reading", "place", "choice", F.posexplode("forms").alias("rank", "sentence")))
     # The table of known sentences is a constant of this module, so its size is fixed.
     found = (sentences.join(F.broadcast(sentence_ids(documents.sparkSession)), "sentence")
+             .groupBy("doc_id", "reading", "place", "choice").agg(F.min(F.struct("rank", "sentence_id"))["sentence_id"].alias("sentence_id"))
              .groupBy("doc_id", "reading")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "sentence_id")))["sentence_id"].alias("ids")))
+             .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct("place", "choice", "sentence_id"))))["sentence_id"].alias("ids")))
     line = F.concat(F.lit(" "), F.array_join("ids", "  "), F.lit(" "))
     matched = F.array_compact(F.array(*[
         F.when(line.contains(" " + "  ".join(ids) + " "), F.lit(name)) for name, ids in RULES]))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelwise.llm import decontaminate, licenses, near_duplicates
@@ -215,6 +216,38 @@ version {} of the License, or (at your option) any later version.
 """
 
 
+ASF = """Licensed to the Apache Software Foundation (ASF) under one
+or more contributor license agreements.  See the NOTICE file
+distributed with this work for additional information
+regarding copyright ownership.  The ASF licenses this file
+to you under the Apache License, Version 2.0 (the
+"License"); you may not use this file except in compliance
+with the License.  You may obtain a copy of the License at
+"""
+APACHE = """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+"""
+GPL3 = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+"""
+
+
+@pytest.mark.parametrize("text,expected", [
+    (ASF, ["Apache-2.0"]), (APACHE, ["Apache-2.0"]), (GPL3, ["GPL-3.0-only"]),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]), ("license: GPL-2.0 or later", ["GPL-2.0-or-later"]),
+    ("Licensed under either of the Apache License, Version 2.0 or the MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("Photo by A. B., licensed under CC BY 4.0, taken in May.", ["CC-BY-4.0"]),
+    ("Drivers licensed under the rules of the state may go.", []),
+])
+def test_headers_choices_and_notices_within_sentences(texts, text, expected):
+    assert licenses.recognise_licenses(texts([(1, text)])).first().licenses == expected
+
+
 NOTICES = [
     (BSD.format(""), "BSD-2-Clause"), (BSD.format(ENDORSE), "BSD-3-Clause"),
     (GNU.format("Lesser", "2.1"), "LGPL-2.1-or-later"), (GNU.format("Affero", "3"), "AGPL-3.0-or-later"),
