@@ -99,7 +99,12 @@ def genre_peak_years(lines: DataFrame, genre: str = "hip hop", pool: int = 1000,
     dropped. Only then are unknown years (text '0') and other genres removed, and
     the scores summed per year. Filtering earlier would change the pool.
     """
-    numeric = songs(lines).filter(is_plain_number("score_text"))
+    return peak_years(songs(lines), genre, pool, skip, k)
+
+
+def peak_years(song_table: DataFrame, genre: str = "hip hop", pool: int = 1000, skip: int = 2, k: int = 12) -> DataFrame:
+    """``genre_peak_years`` from the song table instead of the raw lines."""
+    numeric = song_table.filter(is_plain_number("score_text"))
     ranked = top_k(numeric, [F.desc("score_text"), F.desc("genre"), F.desc("title"),
                              F.desc("year_text")], pool - skip, position=None, skip=skip)
     chosen = ranked.filter((F.col("year_text") != "0") & (F.col("genre") == F.lit(genre)))
