@@ -12,6 +12,8 @@ an id, or have none, are judged each by its own text. Further columns are carrie
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,11 +90,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``."""
+def run_stages(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The documents in ``folder`` and the written result of each stage."""
     path = new_output_dir(spark, "corpus_pipeline")
-    docs = read_table(spark, folder, "documents")
+    results = [read_table(spark, folder, "documents")]
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{path}/{number}")
-        docs = spark.read.parquet(f"{path}/{number}")
-    return docs
+        stage(spark, results[-1], folder).write.parquet(f"{path}/{number}")
+        results.append(spark.read.parquet(f"{path}/{number}"))
+    return results
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the documents in ``folder``."""
+    return run_stages(spark, folder)[-1]
+
+
+def report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the pipeline and return, per stage, the documents and characters that it kept and dropped.
+
+    A null text has no characters. What packing keeps is counted in the sequences themselves.
+    """
+    *documents, sequences = run_stages(spark, folder)
+    sizes = [docs.agg(F.count("*").alias("documents"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters"))
+             for docs in documents]
+    # A character is a byte that neither continues another one nor ends a document.
+    characters = F.length(F.regexp_replace(F.decode("tokens", "ISO-8859-1"), r"[\x80-\xBF\xFF]", ""))
+    begun = F.size(F.filter("starts", lambda start: start == 0))
+    sizes.append(sequences.agg(F.coalesce(F.sum(begun), F.lit(0)), F.coalesce(F.sum(characters), F.lit(0))))
+    counts = [tuple(size.first()) for size in sizes]
+    rows = [(number, name, kept[0], given[0] - kept[0], kept[1], given[1] - kept[1])
+            for number, ((name, _), (given, kept)) in enumerate(zip(STAGES, pairwise(counts), strict=True), 1)]
+    return spark.createDataFrame(rows, "position int, stage string, documents_kept bigint, documents_dropped bigint, "
+                                       "characters_kept bigint, characters_dropped bigint")
