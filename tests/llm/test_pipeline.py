@@ -84,6 +84,21 @@ def test_the_run_packs_what_all_stages_keep(spark, folder):
     assert len([i for i in packed if i is not None and i < 600]) > 430
 
 
+def test_the_report_accounts_for_every_document_and_character(spark, folder, tmp_path):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    wide = docs.withColumn("text", F.concat("text", F.lit(" é€😀")))  # characters of two to four bytes
+    wide.write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = corpus_pipeline.report(spark, str(tmp_path)).orderBy("position").collect()
+    assert [r.stage for r in rows] == [name for name, _ in corpus_pipeline.STAGES]
+    left = (wide.count(), sum(len(r.text or "") for r in wide.collect()))
+    for r in rows:
+        assert (r.documents_kept + r.documents_dropped, r.characters_kept + r.characters_dropped) == left
+        left = (r.documents_kept, r.characters_kept)
+    assert all(r.documents_dropped > 0 for r in rows[:4]) and rows[4].documents_dropped == rows[4].characters_dropped == 0
+
+
 def test_stages_take_an_empty_table(spark, folder):
     none = spark.read.parquet(f"{folder}/documents.parquet").filter("false")
     assert all(stage(spark, none, folder).count() == 0 for _, stage in corpus_pipeline.STAGES)
