@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -40,6 +41,15 @@ def test_pairs_liked_together_equal_a_plain_count(spark, sizes):
     assert spark_rows(got) == normalise(expected) and expected
 
 
+def test_work_on_pairs_follows_what_users_like_and_not_the_number_of_movies(spark):
+    # Made up: 12 users like all of 300 movies, and 3,000 users like two movies each.
+    rows = [(u, i, 5.0, 0) for u in range(12) for i in range(300)] + [(100 + u, (u + d) % 300, 4.0, 0) for u in range(3000) for d in (0, 1)]
+    start = time.monotonic()
+    got = related.movies_liked_together(history(rated(spark, rows)), min_users=20, block_items=1).collect()
+    assert sorted((r.item_id, r.other_item_id, r.n_both, r.n_item) for r in got) == sorted((*sorted((i, (i + 1) % 300)), 22, 32) for i in range(300))
+    assert time.monotonic() - start < 60
+
+
 def test_no_likes_give_no_pairs(spark):
     assert related.movies_liked_together(history(rated(spark, [(1, 1, 2.0, 0), (1, 2, None, 0)]))).count() == 0
 
