@@ -1,5 +1,7 @@
 """Lists, their explanations and their quality, against plain Python over the same factors."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
@@ -74,6 +76,22 @@ def test_far_fewer_pairs_are_scored_when_few_targets_stand_out():
     assert scored < scores.size / 3
 
 
+def test_scores_are_looked_at_in_small_tiles():
+    rng = np.random.default_rng(6)
+    queries, targets, ids = rng.normal(size=(300, 10)), rng.normal(size=(60_000, 10)), rng.permutation(60_000)
+    targets[:, 0] += 1000  # made up: scores so near to each other that single precision can't rank them
+    excluded = np.repeat(np.arange(300), 50), rng.integers(0, 60_000, 15_000)
+    tracemalloc.start()
+    got, best, _ = top_targets(queries, targets, ids, excluded, k=10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    scores = queries @ targets.T
+    scores[excluded] = -np.inf
+    first = np.argsort(-scores, axis=1)[:, :10]
+    assert (got == ids[first]).all() and np.allclose(best, np.take_along_axis(scores, first, axis=1))
+    assert peak < 40e6
+
+
 def test_fewer_targets_than_places():
     got, best, _ = top_targets(np.ones((2, 2)), np.array([[1.0, 0], [2, 0], [3, 0]]), np.array([7, 8, 9]), (np.array([0]), np.array([2])), k=5)
     assert got[0, :2].tolist() == [8, 7] and got[1, :3].tolist() == [9, 8, 7]
