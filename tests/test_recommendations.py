@@ -1,5 +1,6 @@
 """Lists, their explanations and their quality, against plain Python over the same factors."""
 
+import time
 import tracemalloc
 
 import numpy as np
@@ -92,6 +93,23 @@ def test_scores_are_looked_at_in_small_tiles():
     assert peak < 40e6
 
 
+def test_fitting_deletes_what_earlier_iterations_shuffled(spark, sf0001):
+    def shuffles():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+        return {b.split("_")[1] for b in blocks.split() if b.startswith("shuffle_")}
+
+    hist = history(spark.read.parquet(f"{sf0001}/ratings.parquet")).persist()
+    hist.count()
+    before = shuffles()
+    model = fit_history_model(hist)
+    for _ in range(50):
+        if len(left := shuffles() - before) < 10:
+            break
+        time.sleep(0.1)
+    assert len(left) < 10 and model.rank == 10
+    hist.unpersist()
+
+
 def test_fewer_targets_than_places():
     got, best, _ = top_targets(np.ones((2, 2)), np.array([[1.0, 0], [2, 0], [3, 0]]), np.array([7, 8, 9]), (np.array([0]), np.array([2])), k=5)
     assert got[0, :2].tolist() == [8, 7] and got[1, :3].tolist() == [9, 8, 7]
