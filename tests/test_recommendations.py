@@ -93,6 +93,21 @@ def test_scores_are_looked_at_in_small_tiles():
     assert peak < 40e6
 
 
+def test_the_history_is_computed_once_for_model_and_candidates(spark, sf0001):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    hist = history(spark.read.parquet(f"{sf0001}/ratings.parquet"))
+    counted = hist.mapInPandas(count, hist.schema)
+    movies, new = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("movies", "new_user_ratings"))
+    assert recommend.recommend_users(counted, movies, new, settings=mf.AlsSettings(rank=2, max_iter=1)).count() > 0
+    assert seen.value == hist.count()
+
+
 def test_fitting_deletes_what_earlier_iterations_shuffled(spark, sf0001):
     def shuffles():
         blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
