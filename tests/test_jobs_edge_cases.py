@@ -229,3 +229,9 @@ def test_a_very_long_score_counts_in_its_total(spark):
     fields[23], fields[29], fields[34] = "1" + "0" * 27, "pop", "2001"
     lines = spark.createDataFrame([(1, ",".join(fields))], "line_no long, value string")
     assert songs.genre_year_scores(lines).first().total_score == 1e27
+
+
+def test_repeated_rows_of_a_user_are_dropped_before_they_meet_in_one_task(spark, sf0001):
+    plan = rating_plans.user_activity_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    first = next(line for line in reversed(plan.splitlines()) if "Exchange" in line)
+    assert "received_at" in first
