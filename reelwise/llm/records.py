@@ -33,6 +33,7 @@ from reelwise.sources.tables import read_table
 END_TOKEN = 1
 FILE_TEXT_BYTES = 16_000_000  # text that goes into one file of records
 NO_ID = -2 ** 63
+MARKS = '.,;:!?)]}"$%&*#'  # what often stands behind a word
 HEADER, HEADER_BYTES = "<QI", 12
 PAYLOAD, PAYLOAD_BYTES = "<qB", 9
 
@@ -72,7 +73,6 @@ def text_encoder(tokenizer_json: str, remembered: int = 800_000) -> tuple[Callab
     # Byte-level models write bytes that don't print as letters from U+0100 on, in order.
     hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
     byte_letters = {b: 256 + i for i, b in enumerate(hidden)}
-    known: dict[str, bytes] = {}
 
     def of_word(word: str) -> bytes:
         """A word of lower-case Latin letters needs no normalising or splitting, only the model."""
@@ -80,15 +80,28 @@ def text_encoder(tokenizer_json: str, remembered: int = 800_000) -> tuple[Callab
             word = word.encode().decode("latin-1").translate(byte_letters)
         return b"".join([packed_ids[token.id] for token in tokenizer.model.tokenize(word)])
 
-    def of_any(parts: list[str]) -> list[bytes]:
-        found = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(found.ids, f"<u{width}").tobytes()
-        ends = (np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(parts)), "right") * width).tolist()
-        return [packed[i:j] for i, j in zip([0, *ends], ends)]
+    def of_any(part: str) -> bytes:
+        return np.array(tokenizer.encode([part], is_pretokenized=True, add_special_tokens=False).ids, f"<u{width}").tobytes()
 
-    # That holds for tokenizers that cut words from the points and commas behind them.
-    plain, comma, accented, points = of_any(["plain,", ",", "\u00c9t\u00e0..", ".."])
-    cuts_words = plain == of_word("plain") + comma and accented == of_word("\u00e9t\u00e0") + points
+    # That holds for tokenizers that cut words from the marks behind them.
+    cuts_words = all(of_any(f"{word}{mark}") == of_word(word.lower()) + of_any(mark)
+                     for word in ("plain", "\u00c9t\u00e0") for mark in (*MARKS, "..", MARKS))
+
+    class Known(dict):
+        """The ids of the stretches met so far. A new one is encoded when it is looked up."""
+
+        def __missing__(self, part: str) -> bytes:
+            word = part.rstrip(MARKS)
+            tail = part[len(word):]
+            word = word.lower()
+            if cuts_words and word.isalpha() and (word.isascii() or max(word) < "\u0250"):
+                ids = self[word] + self[tail] if tail else of_word(word)
+            else:
+                ids = of_any(part)
+            self[part] = ids
+            return ids
+
+    known = Known()
 
     def stretches(text: str) -> list[str]:
         # Special tokens, which start with "<|", are told apart by case.
@@ -97,25 +110,9 @@ def text_encoder(tokenizer_json: str, remembered: int = 800_000) -> tuple[Callab
         return text.replace("\n", " ").split(" ")
 
     def encode(texts: list[str]) -> list[bytes]:
-        parts = [stretches(text) for text in texts]
         if len(known) > remembered:
             known.clear()
-        new = {part for text in parts for part in text if part not in known}
-        words, other = [], set()
-        for part in new:
-            word = part.rstrip(".,")
-            tail = part[len(word):]
-            word = word.lower()
-            if cuts_words and word.isalpha() and (word.isascii() or max(word) < "\u0250"):
-                words.append((part, word, tail))
-                part = tail
-            if part not in known:
-                other.add(part)
-        if other:
-            known.update(zip(other, of_any(list(other)), strict=True))
-        for part, word, tail in words:
-            known[part] = (known.get(word) or of_word(word)) + known[tail]
-        return [b"".join(map(known.__getitem__, text)) for text in parts]
+        return [b"".join(map(known.__getitem__, stretches(text))) for text in texts]
 
     return encode, width
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -53,6 +54,18 @@ def test_records_round_trip_in_any_order(spark, texts):
     assert {r.doc_id for r in records.read_records(some, path).collect()} == {3, 5}
 
 
+def test_texts_are_split_one_at_a_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode, _ = records.text_encoder(file.read())
+    texts = [f"{'again and, again. ' * 1000}{i}" for i in range(50)]
+    encode(texts)
+    tracemalloc.start()
+    ids = encode(texts)
+    used = tracemalloc.get_traced_memory()[1] - sum(map(len, ids))
+    tracemalloc.stop()
+    assert used < 20 * len(texts[0])
+
+
 def test_a_damaged_record_is_found():
     whole = bytearray(records.frame(struct.pack(records.PAYLOAD, 7, 2) + b"\1\0"))
     assert bytes(records.payload_at(memoryview(whole), 0))[-2:] == b"\1\0"
