@@ -17,8 +17,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from reelwise.operators import factorization as mf
 from reelwise.operators.scoring import top_k_dot
-from reelwise.plans.model import fit_history_model
-from reelwise.plans.ratings import eligible_items
+from reelwise.plans.recommend import fit_with_candidates
 from reelwise.sources.keyed import create_keyed_table, replace_rows, store_batch, table_rows
 from reelwise.sources.sinks import stored_buckets
 from reelwise.streaming.ratings_stream import FILES_PER_BATCH
@@ -47,8 +46,7 @@ def eligible_factors(spark: SparkSession, hist: DataFrame, movies: DataFrame, pa
         return stored
     except AnalysisException:
         pass
-    model = fit_history_model(hist, settings)
-    eligible = eligible_items(hist, movies, min_ratings)
+    model, eligible = fit_with_candidates(hist, movies, min_ratings, settings)
     factors = mf.item_factors(model).join(eligible, "item_id").select(
         "item_id", "item_features", "n_ratings", F.lit(fitted_with).alias("fitted_with"))
     factors.write.mode("errorifexists").parquet(path)

@@ -13,6 +13,7 @@ from reelwise.operators.scoring import top_targets
 from reelwise.plans import links, quality, recommend, songs
 from reelwise.plans.model import fit_history_model, split_frames
 from reelwise.sources.files import write_tuples
+from reelwise.streaming.new_users_stream import eligible_factors
 
 
 def test_contributions_add_up_to_the_prediction(spark, sf0001):
@@ -93,7 +94,8 @@ def test_scores_are_looked_at_in_small_tiles():
     assert peak < 40e6
 
 
-def test_the_history_is_computed_once_for_model_and_candidates(spark, sf0001):
+def counted_history(spark, folder):
+    """The history, the same with its rows counted each time that they are computed, and that count."""
     seen = spark.sparkContext.accumulator(0)
 
     def count(parts):
@@ -101,13 +103,24 @@ def test_the_history_is_computed_once_for_model_and_candidates(spark, sf0001):
             seen.add(len(part))
             yield part
 
-    hist = history(spark.read.parquet(f"{sf0001}/ratings.parquet"))
-    counted = hist.mapInPandas(count, hist.schema)
+    hist = history(spark.read.parquet(f"{folder}/ratings.parquet"))
+    return hist, hist.mapInPandas(count, hist.schema), seen
+
+
+def test_the_history_is_computed_once_for_model_and_candidates(spark, sf0001):
+    hist, counted, seen = counted_history(spark, sf0001)
     movies, new = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("movies", "new_user_ratings"))
     assert recommend.recommend_users(counted, movies, new, settings=mf.AlsSettings(rank=2, max_iter=1)).count() > 0
     assert seen.value == hist.count()
 
 
+def test_the_history_is_computed_once_for_the_stream_of_new_users(spark, sf0001, tmp_path):
+    hist, counted, seen = counted_history(spark, sf0001)
+    movies = spark.read.parquet(f"{sf0001}/movies.parquet")
+    assert eligible_factors(spark, counted, movies, str(tmp_path / "factors"), settings=mf.AlsSettings(rank=2, max_iter=1)).count() > 0
+    assert seen.value == hist.count()
+
+
 def test_fitting_deletes_what_earlier_iterations_shuffled(spark, sf0001):
     def shuffles():
         blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
