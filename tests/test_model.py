@@ -218,6 +218,25 @@ def test_grid_has_every_setting_and_one_best(hist):
     assert [r.mse for r in rows if r.is_best] == [min(r.mse for r in rows)]
 
 
+def test_large_fits_of_a_grid_take_turns_and_only_the_best_model_is_kept(hist, monkeypatch):
+    running, most, fit = [], [], mf.fit
+
+    def watched(train, settings):
+        running.append(settings)
+        most.append(len(running))
+        try:
+            return fit(train, settings)
+        finally:
+            running.remove(settings)
+
+    monkeypatch.setattr(mf, "fit", watched)
+    monkeypatch.setattr(plans_model, "GRID_ROWS", 1)
+    _, rows, models = plans_model.tune(hist, ranks=(2, 3, 4))
+    assert most == [1, 1, 1]
+    assert [r[0] for r in rows] == [2, 3, 4]
+    assert list(models) == [plans_model.best_setting(rows)]
+
+
 def test_new_users_are_folded_in_by_least_squares(spark, hist, fitted):
     items = _factors(mf.item_factors(fitted), "item_id", "item_features")
     known = sorted(items)[:12]
