@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from reelwise.operators import factorization as mf
+from reelwise.operators import scoring
 from reelwise.operators.cleaning import history
 from reelwise.operators.scoring import top_targets
 from reelwise.plans import links, quality, recommend, songs
@@ -94,6 +95,19 @@ def test_scores_are_looked_at_in_small_tiles():
     assert peak < 40e6
 
 
+def test_few_scores_are_looked_at_again_among_near_targets(monkeypatch):
+    rng = np.random.default_rng(7)
+    targets = rng.normal(size=(20_000, 8)) + [6, *[0] * 7]
+    targets /= np.linalg.norm(targets, axis=1)[:, None]
+    itself, entered, merge = (np.arange(300), np.arange(300)), [], scoring.merge_best
+    monkeypatch.setattr(scoring, "merge_best", lambda ids, best, row, *new: entered.append(len(row)) or merge(ids, best, row, *new))
+    got, _, _ = top_targets(targets[:300], targets, np.arange(20_000), itself, k=10)
+    scores = targets[:300] @ targets.T
+    scores[itself] = -np.inf
+    assert (got == np.argsort(-scores, axis=1)[:, :10]).all()
+    assert sum(entered) < 300 * 60
+
+
 def counted_history(spark, folder):
     """The history, the same with its rows counted each time that they are computed, and that count."""
     seen = spark.sparkContext.accumulator(0)
